@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.accounts import missing_as_null, normalize_slot
-from ..functions.offsets import net_common, offset_common, signature_side
+from ..functions.offsets import net_common, offset_common, offset_keep_flags, signature_of_slots, signature_side
 from ..functions.patterns import term_is_valid
 from ..schema import CREDIT_SLOTS, DEBIT_SLOTS, SLOTS
 
@@ -56,12 +56,16 @@ def with_signature(normalized: DataFrame, netting: bool = False) -> DataFrame:
     The signature is the offset terms with blanks and repeats removed and each side sorted;
     matching depends on nothing else, so the costly join runs once per distinct signature.
     """
-    rule = net_common if netting else offset_common
-    d, c = rule(debit_array(), credit_array())
     four = reduce(or_, [F.col(s).startswith("4") for s in SLOTS])
-    return normalized.withColumns(
-        {"sig_debits": signature_side(d), "sig_credits": signature_side(c), "starts_with_4": four}
-    )
+    if netting:
+        d, c = net_common(debit_array(), credit_array())
+        sig_d, sig_c = signature_side(d), signature_side(c)
+    else:
+        debits = [F.col(s) for s in DEBIT_SLOTS]
+        credits = [F.col(s) for s in CREDIT_SLOTS]
+        keep_d, keep_c = offset_keep_flags(debits, credits)
+        sig_d, sig_c = signature_of_slots(debits, keep_d), signature_of_slots(credits, keep_c)
+    return normalized.withColumns({"sig_debits": sig_d, "sig_credits": sig_c, "starts_with_4": four})
 
 
 def slots_valid(normalized: DataFrame) -> Column:

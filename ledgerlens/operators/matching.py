@@ -60,12 +60,29 @@ def prepare_catalog(catalog: DataFrame, with_text: bool) -> DataFrame:
     return catalog.select(*cols)
 
 
-def broadcast_catalog(prepared: DataFrame) -> DataFrame:
-    """Broadcast the prepared catalog after checking that its size is bounded."""
-    n = prepared.count()
+def broadcast_catalog(prepared: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Broadcast the prepared catalog after checking that its size is bounded.
+
+    The check counts the rows of the raw catalog (``catalog`` when given), which is one
+    cheap scan of a reference table.
+    """
+    n = (catalog if catalog is not None else prepared).count()
     return F.broadcast(prepared) if n <= BROADCAST_MAX_CODES else prepared
 
 
+def spread_requests(reqs: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Hash-partition requests by key into the configured number of shuffle partitions.
+
+    The theta join costs requests x codes regex tests, so its parallelism must follow the
+    number of requests, not their bytes; an explicit partition count is kept as is by adaptive
+    execution, which would otherwise coalesce a few megabytes of requests into one task. The
+    key partitioning is reused by the anti join, the twin window and the per-request
+    aggregation downstream.
+    """
+    n = int(reqs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return reqs.repartition(n, *key_cols)
+
+
 def validity(reqs: DataFrame) -> Column:
     """True when every non-empty term and the keyword pattern compile."""
     terms = F.concat(F.col("debit_terms"), F.col("credit_terms"))
@@ -149,8 +166,8 @@ def tiered_pairs(
 
     ``reqs`` must hold one row per key. The pairs carry ``tier`` 'exact' or 'close'.
     """
-    cat_b = broadcast_catalog(prepare_catalog(catalog, with_text))
-    valid = reqs.where(validity(reqs))
+    cat_b = broadcast_catalog(prepare_catalog(catalog, with_text), catalog)
+    valid = spread_requests(reqs.where(validity(reqs)), key_cols)
     exact = exact_pairs(valid, cat_b, key_cols, with_text)
     hit = exact.select(*key_cols).distinct()
     unmatched = valid.join(hit, key_cols, "left_anti")

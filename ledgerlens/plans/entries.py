@@ -22,7 +22,7 @@ from ..operators.entries import (
     with_offset_terms,
     with_signature,
 )
-from ..operators.matching import broadcast_catalog, join_levels, level_rows, prepare_catalog
+from ..operators.matching import broadcast_catalog, join_levels, level_rows, prepare_catalog, spread_requests
 from ..schema import CATEGORY_LETTERS, NO_MATCHES, SLOTS
 from ..sources.tables import read_catalog, read_entry_lines, read_upload_batches
 
@@ -219,8 +219,8 @@ def deep_relaxation_level(spark: SparkSession, data_dir: str, max_level: int = 6
     prepared = prepare_lines(read_entry_lines(spark, data_dir), F.lit(year), literal_categories(CATEGORY_LETTERS))
     sigs = signatures_of(prepared)
     key = ["fiscal_year", "categories", "debit_terms", "credit_terms"]
-    cat_b = broadcast_catalog(prepare_catalog(catalog, with_text=False))
-    rows = level_rows(sigs, key, F.sequence(F.lit(0), F.lit(max_level)))
+    cat_b = broadcast_catalog(prepare_catalog(catalog, with_text=False), catalog)
+    rows = level_rows(spread_requests(sigs, key), key, F.sequence(F.lit(0), F.lit(max_level)))
     pairs = join_levels(rows, cat_b, key, with_text=False)
     per_level = pairs.groupBy(*key, "level").agg(F.count(F.lit(1)).alias("_n"))
     best = per_level.groupBy(*key).agg(F.min(F.struct("level", "_n")).alias("_b"))

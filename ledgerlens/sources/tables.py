@@ -12,13 +12,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A large table arrives as many files or row groups and already has enough splits, so this
+    leaves it untouched; a table stored as one unsplittable file would otherwise run its whole
+    first stage in a single task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction-code catalog, all editions, with exactly its twelve columns."""
     return read_table(spark, data_dir, "tc_catalog").select(*CATALOG_COLUMNS)
 
 
 def read_entry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "entry_lines")
+    return spread(read_table(spark, data_dir, "entry_lines"))
 
 
 def read_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +39,7 @@ def read_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lookup_requests")
+    return spread(read_table(spark, data_dir, "lookup_requests"))
 
 
 def read_catalog_drops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,68 @@
+"""A Parquet table keyed by columns and stored in hash buckets, updated by idempotent upserts.
+
+Each bucket is a partition folder. An upsert reads the buckets its new rows touch, combines
+old and new rows per key, and replaces exactly those buckets with dynamic partition
+overwrite. Combining is a pure function of the rows (e.g. "latest load wins"), so replaying a
+micro-batch or restarting after a failure rewrites the same bucket contents: nothing is lost
+or counted twice. The combined rows are cut from their lineage with a reliable checkpoint
+before the overwrite, because they are computed from the very files being replaced.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BUCKET = "_bucket"
+
+
+def bucket_of(key_cols: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets)).cast("int")
+
+
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored rows, or None before the first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def upsert(
+    spark: SparkSession,
+    path: str,
+    new_rows: DataFrame,
+    key_cols: list[str],
+    combine: Callable[[DataFrame], DataFrame],
+    buckets: int = 64,
+) -> DataFrame:
+    """Merge ``new_rows`` into the table at ``path``; returns the replaced buckets' new rows.
+
+    ``combine`` receives the union of the stored rows of the touched buckets and the new rows
+    (with the bucket column) and returns one row per key to keep.
+    """
+    incoming = new_rows.withColumn(BUCKET, bucket_of(key_cols, buckets))
+    old = read_keyed(spark, path)
+    if old is not None:
+        touched = incoming.select(BUCKET).distinct()
+        old_rows = old.join(F.broadcast(touched), BUCKET, "left_semi").select(*incoming.columns)
+        merged = combine(old_rows.unionByName(incoming))
+    else:
+        merged = combine(incoming)
+    merged = merged.drop(BUCKET).withColumn(BUCKET, bucket_of(key_cols, buckets)).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    return merged
+
+
+def latest_by(order_col: str, key_cols: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Keep, per key, the row with the greatest ``order_col``; rows tied on it are copies."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        rest = [c for c in rows.columns if c not in key_cols and c != order_col]
+        m = rows.groupBy(*key_cols).agg(F.max(F.struct(order_col, *rest)).alias("_m"))
+        return m.select(*key_cols, *[F.col("_m." + c).alias(c) for c in [order_col] + rest])
+
+    return combine
