@@ -19,6 +19,9 @@ from ..operators.entries import entries_ingest_split
 from ..schema import CATALOG_COLUMNS, DEFAULT_DEPTH, SLOTS
 from ..sources.tables import read_catalog, read_entry_lines, read_upload_batches
 
+# Line columns the analysis needs; the wide free-text columns are left in storage.
+LINE_COLUMNS = ["batch_id", "line_no", "entity_id", "entry_ref", *SLOTS, "posted_on", "loaded_at"]
+
 RESULT_COLUMNS = [
     "batch_id", "line_no", "entity_id", "entry_ref", *SLOTS,
     "matching_tcs", "match_type", "potential_concern", "edition_year",
@@ -47,7 +50,8 @@ def batch_analysis_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch analysis with all analysis columns, from the stored tables."""
     catalog = read_catalog(spark, data_dir)
     batches = read_upload_batches(spark, data_dir)
-    accepted, _ = entries_ingest_split(read_entry_lines(spark, data_dir), batches)
+    lines = read_entry_lines(spark, data_dir).select(*LINE_COLUMNS)
+    accepted, _ = entries_ingest_split(lines, batches)
     return analyze_batches(accepted, batches, catalog, F.lit(newest_year(catalog)))
 
 
@@ -93,7 +97,7 @@ def write_batch_analysis(
     if batch_ids is not None:
         days = batches.where(F.col("batch_id").isin(list(batch_ids))).select("upload_day").distinct()
         batches = batches.join(days, "upload_day", "left_semi")
-    lines = read_entry_lines(spark, data_dir)
+    lines = read_entry_lines(spark, data_dir).select(*LINE_COLUMNS)
     if batch_ids is not None:
         lines = lines.join(batches.select("batch_id"), "batch_id", "left_semi")
     accepted, quarantined = entries_ingest_split(lines, batches)

@@ -11,14 +11,14 @@ from ..operators.catalog import newest_year
 from ..operators.entries import entries_ingest_split
 from ..sources.drops import merged_catalog
 from ..sources.tables import read_catalog, read_catalog_drops, read_entry_lines, read_upload_batches
-from .batches import analyze_batches, write_batch_analysis
+from .batches import LINE_COLUMNS, analyze_batches, write_batch_analysis
 
 OUT = ["batch_id", "line_no", "edition_year", "matching_tcs", "match_type", "potential_concern"]
 
 
 def _accepted(spark: SparkSession, data_dir: str):
     batches = read_upload_batches(spark, data_dir)
-    accepted, _ = entries_ingest_split(read_entry_lines(spark, data_dir), batches)
+    accepted, _ = entries_ingest_split(read_entry_lines(spark, data_dir).select(*LINE_COLUMNS), batches)
     return accepted, batches
 
 

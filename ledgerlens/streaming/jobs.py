@@ -65,10 +65,12 @@ def merge_loads(spark: SparkSession, current_path: str, batch_df: DataFrame, bat
     return classify_current(merged, batches)
 
 
-def entries_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None) -> dict[str, str]:
+def entries_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None,
+                          checkpoint: str | None = None) -> dict[str, str]:
     """Maintain the current-lines table from the stream of loaded lines."""
     root = out_dir.rstrip("/")
-    paths = {"current": f"{root}/current", "quarantine": f"{root}/quarantine", "checkpoint": f"{root}/_checkpoint"}
+    paths = {"current": f"{root}/current", "quarantine": f"{root}/quarantine",
+             "checkpoint": checkpoint or f"{root}/_checkpoint"}
     batches = read_upload_batches(spark, data_dir)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
