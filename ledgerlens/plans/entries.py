@@ -235,3 +235,60 @@ def deep_relaxation_level(spark: SparkSession, data_dir: str, max_level: int = 6
         F.coalesce(F.col("_b._n"), F.lit(0)).cast("int").alias("n_codes"),
         "n_lines",
     )
+
+
+# Reference SQL (DuckDB dialect) for the jobs above whose result plain SQL states exactly;
+# each reads the stored tables as views under their own names.
+_MISSING = (
+    "'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A', '#N/A N/A', '#NA', "
+    "'-NaN', '-nan', '1.#IND', '1.#QNAN', '-1.#IND', '-1.#QNAN'"
+)
+
+
+def _scan(c: str) -> str:
+    return f"CASE WHEN {c} IN ({_MISSING}) THEN NULL ELSE {c} END AS {c}"
+
+
+def _norm(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} IN ({_MISSING}) THEN '' ELSE substr({c}, 1, 6) END AS {c}"
+
+
+_SLOTS = ("debit1", "debit2", "debit3", "credit1", "credit2", "credit3")
+
+ENTRIES_SCAN_SQL = (
+    "SELECT batch_id, line_no, loaded_at, entry_ref, " + ", ".join(_scan(c) for c in _SLOTS) + " FROM entry_lines"
+)
+
+NORMALIZE_ACCOUNTS_SQL = "SELECT batch_id, line_no, loaded_at, " + ", ".join(_norm(c) for c in _SLOTS) + " FROM entry_lines"
+
+ENTRY_RELOAD_CHANGES_SQL = """
+WITH loads AS (SELECT DISTINCT batch_id, line_no, loaded_at, debit1, debit2, debit3, credit1, credit2, credit3
+               FROM entry_lines),
+pairs AS (
+  SELECT batch_id, line_no, loaded_at AS loaded_at_old,
+         lead(loaded_at) OVER w AS loaded_at_new,
+         debit1 AS o1, lead(debit1) OVER w AS n1, debit2 AS o2, lead(debit2) OVER w AS n2,
+         debit3 AS o3, lead(debit3) OVER w AS n3, credit1 AS o4, lead(credit1) OVER w AS n4,
+         credit2 AS o5, lead(credit2) OVER w AS n5, credit3 AS o6, lead(credit3) OVER w AS n6
+  FROM loads WINDOW w AS (PARTITION BY batch_id, line_no ORDER BY loaded_at)),
+d AS (
+  SELECT batch_id, line_no, loaded_at_old, loaded_at_new, list_filter([
+    CASE WHEN o1 IS DISTINCT FROM n1 THEN 'debit1' END, CASE WHEN o2 IS DISTINCT FROM n2 THEN 'debit2' END,
+    CASE WHEN o3 IS DISTINCT FROM n3 THEN 'debit3' END, CASE WHEN o4 IS DISTINCT FROM n4 THEN 'credit1' END,
+    CASE WHEN o5 IS DISTINCT FROM n5 THEN 'credit2' END, CASE WHEN o6 IS DISTINCT FROM n6 THEN 'credit3' END],
+    lambda x: x IS NOT NULL) AS changed_slots
+  FROM pairs WHERE loaded_at_new IS NOT NULL)
+SELECT * FROM d WHERE len(changed_slots) > 0
+"""
+
+LATE_LINES_REPORT_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, line_no ORDER BY loaded_at DESC) AS r
+                 FROM entry_lines) WHERE r = 1),
+d AS (SELECT entity_id, CAST(timezone('UTC', loaded_at) AS DATE) AS load_day, posted_on FROM cur)
+SELECT entity_id, date_trunc('month', load_day)::DATE AS load_month, count(*) AS n_lines,
+       count(*) FILTER (WHERE date_diff('day', posted_on, load_day) > 90) AS n_late,
+       count(*) FILTER (WHERE posted_on IS NULL) AS n_no_post_date,
+       CAST(max(date_diff('day', posted_on, load_day)) AS INTEGER) AS max_lag_days
+FROM d GROUP BY ALL
+"""
