@@ -41,22 +41,24 @@ def reviewed_lines(analysis: DataFrame, reviews: DataFrame) -> DataFrame:
     return analysis.join(rv, ["batch_id", "line_no"])
 
 
-def code_suggester(train: DataFrame) -> Pipeline:
+def code_suggester() -> Pipeline:
     return Pipeline(stages=[
-        StringIndexer(inputCol="assigned_tc", outputCol="label", handleInvalid="skip"),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES),
         NaiveBayes(modelType="multinomial", smoothing=0.5),
     ])
 
 
 def fit_code_suggester(labelled: DataFrame):
+    """(fitted pipeline, code labels); the label index is fitted apart, so scoring needs no label."""
     data = labelled.where(F.col("assigned_tc").isNotNull()).withColumn("tokens", account_tokens())
-    return code_suggester(data).fit(data)
+    indexer = StringIndexer(inputCol="assigned_tc", outputCol="label", handleInvalid="skip").fit(data)
+    model = code_suggester().fit(indexer.transform(data))
+    return model, indexer.labels
 
 
-def suggest_with(model, lines: DataFrame) -> DataFrame:
+def suggest_with(fitted, lines: DataFrame) -> DataFrame:
+    model, labels = fitted
     scored = model.transform(lines.withColumn("tokens", account_tokens()))
-    labels = model.stages[0].labels
     to_code = IndexToString(inputCol="prediction", outputCol="suggested_tc", labels=labels)
     out = to_code.transform(scored)
     prob = F.array_max(vector_to_array(F.col("probability")))
