@@ -32,6 +32,13 @@ from .keyed_table import BUCKET, latest_by, read_keyed, upsert
 
 LINE_KEY = ["batch_id", "line_no"]
 
+# Lines of one upload arrive together, so line tables are bucketed by upload alone.
+LINE_BUCKETS = 256
+
+
+def line_bucket():
+    return F.pmod(F.xxhash64("batch_id"), F.lit(LINE_BUCKETS)).cast("int")
+
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for a job's tables and stream checkpoint, under the session's checkpoint
@@ -61,7 +68,8 @@ def merge_loads(spark: SparkSession, current_path: str, batch_df: DataFrame, bat
     so a later load that is quarantined hides an earlier accepted one, as in batch ingest.
     """
     latest = current_lines(batch_df)
-    merged = upsert(spark, current_path, latest, LINE_KEY, latest_by("loaded_at", LINE_KEY))
+    merged = upsert(spark, current_path, latest, LINE_KEY, latest_by("loaded_at", LINE_KEY),
+                    buckets=LINE_BUCKETS, bucket_cols=["batch_id"])
     return classify_current(merged, batches)
 
 
@@ -122,7 +130,7 @@ def batch_analysis_stream(spark: SparkSession, data_dir: str, out_dir: str, max_
         bad = touched.where(F.col("quarantine_reason").isNotNull())
         held = bad.select(*LINE_KEY, "entity_id", "posted_on", F.lit(True).alias("_quarantined"))
         rows = analysed.withColumn("_quarantined", F.lit(False)).unionByName(held, allowMissingColumns=True)
-        rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64("batch_id", "line_no"), F.lit(64)).cast("int"))
+        rows = rows.withColumn(BUCKET, line_bucket())
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
             paths["results"]
         )
@@ -187,7 +195,7 @@ def streaming_concern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         bad = touched.where(F.col("quarantine_reason").isNotNull())
         held = bad.select(*LINE_KEY, "entity_id", "posted_on", F.lit(True).alias("_quarantined"))
         rows = analysed.withColumn("_quarantined", F.lit(False)).unionByName(held, allowMissingColumns=True)
-        rows = rows.withColumn(BUCKET, F.pmod(F.xxhash64("batch_id", "line_no"), F.lit(64)).cast("int"))
+        rows = rows.withColumn(BUCKET, line_bucket())
         rows = rows.checkpoint(eager=True)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
             paths["results"]

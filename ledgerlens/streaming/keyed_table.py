@@ -38,13 +38,18 @@ def upsert(
     key_cols: list[str],
     combine: Callable[[DataFrame], DataFrame],
     buckets: int = 64,
+    bucket_cols: list[str] | None = None,
 ) -> DataFrame:
     """Merge ``new_rows`` into the table at ``path``; returns the replaced buckets' new rows.
 
     ``combine`` receives the union of the stored rows of the touched buckets and the new rows
-    (with the bucket column) and returns one row per key to keep.
+    (with the bucket column) and returns one row per key to keep. Rows are bucketed by a hash
+    of ``bucket_cols`` (a prefix of the key, the whole key by default): choosing columns that
+    arrive together, such as the upload a line belongs to, keeps the buckets one micro-batch
+    rewrites few.
     """
-    incoming = new_rows.withColumn(BUCKET, bucket_of(key_cols, buckets))
+    bucket_cols = bucket_cols or key_cols
+    incoming = new_rows.withColumn(BUCKET, bucket_of(bucket_cols, buckets))
     old = read_keyed(spark, path)
     if old is not None:
         touched = incoming.select(BUCKET).distinct()
@@ -52,7 +57,7 @@ def upsert(
         merged = combine(old_rows.unionByName(incoming))
     else:
         merged = combine(incoming)
-    merged = merged.drop(BUCKET).withColumn(BUCKET, bucket_of(key_cols, buckets)).checkpoint(eager=True)
+    merged = merged.drop(BUCKET).withColumn(BUCKET, bucket_of(bucket_cols, buckets)).checkpoint(eager=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
     return merged
 
