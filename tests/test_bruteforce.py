@@ -89,3 +89,40 @@ def test_batch_analysis_one_row_per_current_line(spark, tiny_dir):
         "join '{path}/upload_batches.parquet' b using (batch_id))",
     )[0][0]
     assert n <= cur
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_batch_analysis_matches_bruteforce(spark, data_root, folder):
+    tiny_dir = f"{data_root}/{folder}"
+    year = _newest(tiny_dir)
+    codes = _codes(tiny_dir, year)
+    lines = _rows(
+        tiny_dir,
+        "select batch_id, line_no, loaded_at, debit1, debit2, debit3, credit1, credit2, credit3 "
+        "from '{path}/entry_lines.parquet'",
+    )
+    cats = {r[0]: r[1] for r in _rows(tiny_dir, "select batch_id, categories from '{path}/upload_batches.parquet'")}
+    latest = {}
+    for r in lines:
+        key = (r[0], r[1])
+        if key not in latest or r[2] > latest[key][2]:
+            latest[key] = r
+    expected = {}
+    for key, r in latest.items():
+        if key[0] not in cats:
+            continue
+        slots = r[3:]
+        norm = [bf.normalize(s) for s in slots]
+        if not all(bf.compiles(t) for t in norm if t):
+            continue
+        selected = tuple("ABCDEFGH") if cats[key[0]] is None else tuple(cats[key[0]])
+        tcs, mtype, concern, _ = bf.analyze_line(slots, codes, selected)
+        expected[key] = (tuple(norm), tcs, mtype, concern, year)
+    got = {
+        (r.batch_id, r.line_no): ((r.debit1, r.debit2, r.debit3, r.credit1, r.credit2, r.credit3),
+                                  r.matching_tcs, r.match_type, r.potential_concern, r.edition_year)
+        for r in batches.batch_analysis(spark, tiny_dir).collect()
+    }
+    assert len(got) == len(expected)
+    bad = [(k, expected[k], got.get(k)) for k in expected if got.get(k) != expected[k]]
+    assert not bad[:5]
