@@ -10,6 +10,7 @@ small, and splits when one signature holds a large share of the lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,10 @@ from .matching import summarize_pairs, tiered_pairs, validity
 
 SIG_KEY = ["fiscal_year", "categories", "debit_terms", "credit_terms"]
 
+# Per-signature results with at most this many rows are broadcast to the lines; a result row
+# lists at most one edition's codes, so the bound caps the broadcast at a few hundred MB.
+SIG_BROADCAST_ROWS = 500_000
+
 
 def categories_or_default(categories: Column) -> Column:
     """A batch's category selection: NULL means A to H; the list is sorted so equal sets agree."""
@@ -123,10 +128,16 @@ def analyze_lines(
     categories: Column,
     depth: int = DEFAULT_DEPTH,
 ) -> DataFrame:
-    """Every line with normalised slots and its analysis columns; one row per input row."""
+    """Every line with normalised slots and its analysis columns; one row per input row.
+
+    The per-signature results are computed and counted first. When their row count is under
+    SIG_BROADCAST_ROWS they are broadcast, so the lines are never shuffled; beyond it the
+    join is a shuffle join on the signature, where adaptive execution splits a hot signature.
+    """
     prepared = prepare_lines(lines, edition_year, categories)
-    per_sig = signature_results(prepared, catalog, depth)
-    return join_signature(prepared, per_sig).withColumns(result_columns())
+    per_sig = signature_results(prepared, catalog, depth).persist(StorageLevel.MEMORY_AND_DISK)
+    small = per_sig.count() <= SIG_BROADCAST_ROWS
+    return join_signature(prepared, F.broadcast(per_sig) if small else per_sig).withColumns(result_columns())
 
 
 def line_pairs(
