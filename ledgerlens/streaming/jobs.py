@@ -102,7 +102,8 @@ def streamed_current_lines(spark: SparkSession, current_path: str, data_dir: str
 def streaming_entries_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the ingest stream over all loaded lines and return the final current-lines table."""
     paths = entries_ingest_stream(spark, data_dir, work_dir(spark, "entries_ingest"))
-    return streamed_current_lines(spark, paths["current"], data_dir)
+    columns = spark.read.parquet(f"{data_dir.rstrip('/')}/entry_lines.parquet").columns
+    return streamed_current_lines(spark, paths["current"], data_dir).select(*columns)
 
 
 def batch_analysis_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None) -> dict[str, str]:
