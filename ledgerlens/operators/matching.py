@@ -13,8 +13,9 @@ The exact tier (level 0) uses the terms as given. The close tier drops the last
 characters of every term together, one level per character, and keeps for each payload twin
 group the code with the smallest (level, tc_pos). The catalog side of every join is one
 fiscal-year-keyed broadcast of a few hundred rows per edition, so the join is a broadcast hash
-join on ``fiscal_year`` with the account rule as its residual condition; requests are never
-shuffled for the join itself and all predicates are built-in expressions.
+join on ``fiscal_year`` with the account rule as its residual condition (a nested-loop join
+over the broadcast when the year is a constant). Requests are hash-partitioned by key once,
+before the join, and all predicates are built-in expressions.
 """
 
 from __future__ import annotations
@@ -30,11 +31,10 @@ from ..functions.patterns import account_match, compiles, is_literal, keyword_ma
 from ..schema import CREDIT_CELLS, DEBIT_CELLS, MAX_TERMS, PAYLOAD_COLUMNS
 from .catalog import budgetary_side, category_of, payload_complete, proprietary_side
 
-# A catalog of more codes than this is not broadcast; Spark then plans a shuffled join.
+# A catalog of more codes than this gets no broadcast hint; Spark then picks the join strategy
+# from its own size estimates. Real editions hold hundreds of codes.
 BROADCAST_MAX_CODES = 1_000_000
 
-_CAT_COLUMNS = ("c_year", "tc", "tc_pos", "c_letter", "c_complete", "c_two_ledger", "c_one_side", "c_twin")
-
 
 def prepare_catalog(catalog: DataFrame, with_text: bool) -> DataFrame:
     """The catalog columns matching needs, with per-code flags computed once.

@@ -1,4 +1,4 @@
-"""Learned models judged on reviews held out from training."""
+"""Learned models evaluated on reviews held out from training."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F

@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from ledgerlens.operators.entries import with_offset_terms, with_signature
 
