@@ -21,7 +21,7 @@ from ..schema import CREDIT_SLOTS, DEBIT_SLOTS
 from ..sources.tables import read_entry_reviews
 from .batches import batch_analysis_full
 
-NUM_FEATURES = 1 << 16
+NUM_FEATURES = 1 << 12
 
 
 def account_tokens() -> Column:

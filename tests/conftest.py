@@ -11,7 +11,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from ledgerlens.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=4)
+    session = build_session("local[4]", shuffle_partitions=4, extra={"spark.driver.memory": "6g"})
     if session.sparkContext.getCheckpointDir() is None and not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlens-ckpt-"))
     yield session
