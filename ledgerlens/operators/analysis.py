@@ -4,13 +4,12 @@ Lines are reduced to distinct signatures (the offset terms, the edition and the
 categories). The signatures alone are matched to the broadcast catalog; the per-signature
 result is then joined back to every line, so repeated lines and repeated account combinations
 cost nothing extra and a hot signature is matched once. The join back is a plain equi-join on
-the signature that adaptive execution turns into a broadcast when the signature results are
-small, and splits when one signature holds a large share of the lines.
+the signature: adaptive execution broadcasts the signature results if their measured bytes allow
+it, and else splits the partitions of a signature that holds a large share of the lines.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +21,13 @@ from ..schema import (
     INVALID_PATTERN,
     MISSING_BUDGETARY,
     MISSING_PROPRIETARY,
+    NO_MATCHES,
 )
 from .entries import normalize_accounts, with_signature
 from .matching import summarize_pairs, tiered_pairs, validity
 
 SIG_KEY = ["fiscal_year", "categories", "debit_terms", "credit_terms"]
 
-# Per-signature results with at most this many rows are broadcast to the lines; a result row
-# lists at most one edition's codes, so the bound caps the broadcast at a few hundred MB.
-SIG_BROADCAST_ROWS = 500_000
-
 
 def categories_or_default(categories: Column) -> Column:
     """A batch's category selection: NULL means A to H; the list is sorted so equal sets agree."""
@@ -68,8 +64,7 @@ def signatures_of(prepared: DataFrame) -> DataFrame:
 def signature_pairs(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAULT_DEPTH):
     """(distinct signatures, tiered pairs per signature)."""
     sigs = signatures_of(prepared)
-    _, pairs = tiered_pairs(sigs, catalog, SIG_KEY, depth, with_text=False)
-    return sigs, pairs
+    return sigs, tiered_pairs(sigs, catalog, SIG_KEY, depth, with_text=False)
 
 
 def signature_results(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
@@ -127,17 +122,20 @@ def analyze_lines(
     edition_year: Column,
     categories: Column,
     depth: int = DEFAULT_DEPTH,
+    netting: bool = False,
 ) -> DataFrame:
     """Every line with normalised slots and its analysis columns; one row per input row.
 
-    The per-signature results are computed and counted first. When their row count is under
-    SIG_BROADCAST_ROWS they are broadcast, so the lines are never shuffled; beyond it the
-    join is a shuffle join on the signature, where adaptive execution splits a hot signature.
+    With ``netting`` shared accounts are netted in full instead of offset, and a line that this
+    leaves without terms gets 'No Matches' instead of being matched.
     """
-    prepared = prepare_lines(lines, edition_year, categories)
-    per_sig = signature_results(prepared, catalog, depth).persist(StorageLevel.MEMORY_AND_DISK)
-    small = per_sig.count() <= SIG_BROADCAST_ROWS
-    return join_signature(prepared, F.broadcast(per_sig) if small else per_sig).withColumns(result_columns())
+    prepared = prepare_lines(lines, edition_year, categories, netting)
+    emptied = (F.size("sig_debits") == 0) & (F.size("sig_credits") == 0)
+    matched = prepared.where(~emptied) if netting else prepared
+    out = join_signature(prepared, signature_results(matched, catalog, depth)).withColumns(result_columns())
+    if netting:
+        out = out.withColumns({c: F.when(emptied, F.lit(NO_MATCHES)).otherwise(F.col(c)) for c in ("matching_tcs", "match_type")})
+    return out
 
 
 def line_pairs(

@@ -85,20 +85,30 @@ def concern_monthly_trend(analysis: DataFrame) -> DataFrame:
     )
 
 
-def cited_pairs(analysis: DataFrame) -> DataFrame:
-    """One row per (line, cited code) from matching_tcs split on ', '."""
-    return analysis.where(F.col("matching_tcs").isNotNull()).select(
-        "batch_id", "line_no", "entity_id", "match_type", "n_codes",
-        F.explode(F.split("matching_tcs", ", ")).alias("tc"),
-    )
+def cited_lists(analysis: DataFrame, *by: str) -> DataFrame:
+    """Lines counted (``n``) by their list of codes and the columns ``by``.
+
+    Few lists differ, so exploding these groups costs far less than exploding lines.
+    """
+    cited = analysis.where(F.col("matching_tcs").isNotNull())
+    return cited.groupBy("matching_tcs", *by).agg(F.count(F.lit(1)).alias("n"))
+
+
+def cited_pairs(lists: DataFrame) -> DataFrame:
+    """One row per (group of lines, cited code)."""
+    return lists.withColumn("tc", F.explode(F.split("matching_tcs", ", "))).drop("matching_tcs")
 
 
 def tc_usage_counts(analysis: DataFrame, edition: DataFrame) -> DataFrame:
-    pairs = cited_pairs(analysis)
+    pairs = cited_pairs(cited_lists(analysis, "entity_id", "match_type", "n_codes"))
+
+    def lines(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("bigint")
+
     counts = pairs.groupBy("tc").agg(
-        _count(F.col("match_type") == EXACT_MATCHES).alias("n_exact"),
-        _count(F.col("match_type") == CLOSE_MATCHES).alias("n_close"),
-        _count(F.col("n_codes") == 1).alias("n_sole"),
+        lines(F.col("match_type") == EXACT_MATCHES).alias("n_exact"),
+        lines(F.col("match_type") == CLOSE_MATCHES).alias("n_close"),
+        lines(F.col("n_codes") == 1).alias("n_sole"),
         F.count_distinct("entity_id").alias("n_entities"),
     )
     return edition.select("tc", "tc_pos").join(counts, "tc", "left").select(
@@ -107,7 +117,7 @@ def tc_usage_counts(analysis: DataFrame, edition: DataFrame) -> DataFrame:
 
 
 def unused_codes(analysis: DataFrame, edition: DataFrame) -> DataFrame:
-    used = cited_pairs(analysis).select("tc").distinct()
+    used = cited_pairs(cited_lists(analysis)).select("tc").distinct()
     return edition.join(used, "tc", "left_anti").select(
         "tc", "tc_pos", "description", F.substring("tc", 1, 1).isin(*CATEGORY_LETTERS).alias("in_categories")
     )
@@ -151,15 +161,16 @@ def ambiguous_entries(analysis: DataFrame, min_codes: int = 3) -> DataFrame:
 
 
 def matched_category_summary(analysis: DataFrame) -> DataFrame:
-    pairs = cited_pairs(analysis).withColumn("letter", F.substring("tc", 1, 1))
-    counts = (
-        pairs.where(F.col("letter").isin(*CATEGORY_LETTERS))
-        .groupBy("letter")
-        .agg(
-            F.count(F.lit(1)).alias("total_records"),
-            F.count_if(F.col("tc").endswith("R")).alias("reversed"),
-            F.count_distinct("batch_id", "line_no").alias("n_lines"),
-        )
+    pairs = cited_pairs(cited_lists(analysis).withColumn("list", F.col("matching_tcs")))
+    pairs = pairs.withColumn("letter", F.substring("tc", 1, 1)).where(F.col("letter").isin(*CATEGORY_LETTERS))
+    # Per list and category first, where each line of the group counts once.
+    per_list = pairs.groupBy("list", "letter").agg(
+        F.any_value("n").alias("n"), F.count(F.lit(1)).alias("codes"), F.count_if(F.col("tc").endswith("R")).alias("reversals")
+    )
+    counts = per_list.groupBy("letter").agg(
+        F.sum(F.col("n") * F.col("codes")).alias("total_records"),
+        F.sum(F.col("n") * F.col("reversals")).alias("reversed"),
+        F.sum("n").alias("n_lines"),
     )
     frame = category_frame(analysis.sparkSession)
     j = frame.join(counts, "letter", "left")

@@ -74,11 +74,11 @@ def referenced_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     out = analyzed_entries(spark, data_dir)
     catalog = read_catalog(spark, data_dir)
     year = newest_year(catalog)
+    lists = out.where(F.col("matching_tcs").isNotNull()).groupBy("matching_tcs").agg(F.count(F.lit(1)).alias("n"))
     cited = (
-        out.where(F.col("matching_tcs").isNotNull())
-        .select(F.explode(F.split("matching_tcs", ", ")).alias("tc"))
+        lists.select(F.explode(F.split("matching_tcs", ", ")).alias("tc"), "n")
         .groupBy("tc")
-        .agg(F.count(F.lit(1)).alias("cited_lines"))
+        .agg(F.sum("n").alias("cited_lines"))
     )
     latest = catalog.where(F.col("fiscal_year") == year)
     return latest.join(cited, "tc", "inner").select(*latest.columns, "cited_lines")

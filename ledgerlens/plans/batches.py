@@ -4,11 +4,14 @@ Each upload's current, non-quarantined lines are analysed with that upload's sel
 categories against the newest edition. Results and each file's cited codes are written as
 Parquet tables partitioned by upload day with dynamic partition overwrite: a rerun of some
 batches recomputes and replaces exactly the day partitions holding them, and a job restarted
-after a failure rewrites the same partitions, so no row is lost or written twice.
+after a failure rewrites the same partitions, so no row is lost or written twice. Every day that is
+recomputed gets a row that only marks it, so a day that has become empty is replaced too.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +19,16 @@ from ..functions.dates import utc_date
 from ..operators.analysis import analyze_lines, categories_or_default
 from ..operators.catalog import newest_year
 from ..operators.entries import entries_ingest_split
-from ..schema import CATALOG_COLUMNS, DEFAULT_DEPTH, SLOTS
+from ..schema import CATALOG_COLUMNS, DEFAULT_DEPTH, NO_MATCHES, SLOTS
+from ..session import settle, shared_folder
 from ..sources.tables import read_catalog, read_entry_lines, read_upload_batches
 
 # Line columns the analysis needs; the wide free-text columns are left in storage.
 LINE_COLUMNS = ["batch_id", "line_no", "entity_id", "entry_ref", *SLOTS, "posted_on", "loaded_at"]
 
+# Column of written tables that tells the rows which only mark a recomputed day.
+MARK = "_day_only"
+
 RESULT_COLUMNS = [
     "batch_id", "line_no", "entity_id", "entry_ref", *SLOTS,
     "matching_tcs", "match_type", "potential_concern", "edition_year",
@@ -34,6 +41,7 @@ def analyze_batches(
     catalog: DataFrame,
     edition_year: Column,
     depth: int = DEFAULT_DEPTH,
+    netting: bool = False,
 ) -> DataFrame:
     """Accepted current lines analysed with their batch's categories against ``edition_year``.
 
@@ -42,17 +50,17 @@ def analyze_batches(
     """
     cats = batches.select("batch_id", F.col("categories").alias("_batch_categories"), "uploaded_at")
     lines = accepted.join(cats, "batch_id", "inner")
-    out = analyze_lines(lines, catalog, edition_year, categories_or_default(F.col("_batch_categories")), depth)
+    out = analyze_lines(lines, catalog, edition_year, categories_or_default(F.col("_batch_categories")), depth, netting)
     return out.withColumn("edition_year", edition_year.cast("int"))
 
 
-def batch_analysis_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_analysis_full(spark: SparkSession, data_dir: str, netting: bool = False) -> DataFrame:
     """Batch analysis with all analysis columns, from the stored tables."""
     catalog = read_catalog(spark, data_dir)
     batches = read_upload_batches(spark, data_dir)
     lines = read_entry_lines(spark, data_dir).select(*LINE_COLUMNS)
     accepted, _ = entries_ingest_split(lines, batches)
-    return analyze_batches(accepted, batches, catalog, F.lit(newest_year(catalog)))
+    return analyze_batches(accepted, batches, catalog, F.lit(newest_year(catalog)), netting=netting)
 
 
 def batch_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +68,15 @@ def batch_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_analysis_full(spark, data_dir).select(*RESULT_COLUMNS)
 
 
+def netted_batch_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch analysis with shared accounts netted in full; lines that cancel out report 'No Matches'."""
+    return batch_analysis_full(spark, data_dir, netting=True).select(*RESULT_COLUMNS)
+
+
 def cited_codes(results: DataFrame, catalog: DataFrame, edition_year: Column) -> DataFrame:
     """Per (batch_id, tc) named by a line of the batch: the code's full catalog row."""
-    cited = (
-        results.where(F.col("matching_tcs").isNotNull())
-        .select("batch_id", F.explode(F.split("matching_tcs", ", ")).alias("tc"))
-        .distinct()
-    )
+    lists = results.where(F.col("matching_tcs") != NO_MATCHES).select("batch_id", "matching_tcs").distinct()
+    cited = lists.select("batch_id", F.explode(F.split("matching_tcs", ", ")).alias("tc")).distinct()
     edition = catalog.where(F.col("fiscal_year") == edition_year).select(*CATALOG_COLUMNS)
     return cited.join(edition, "tc", "inner").select("batch_id", *CATALOG_COLUMNS)
 
@@ -83,6 +93,7 @@ def write_batch_analysis(
     out_dir: str,
     batch_ids: list[int] | None = None,
     catalog: DataFrame | None = None,
+    netting: bool = False,
 ) -> dict[str, str]:
     """Analyse uploads and write results, cited codes and quarantined lines under ``out_dir``.
 
@@ -101,19 +112,33 @@ def write_batch_analysis(
     if batch_ids is not None:
         lines = lines.join(batches.select("batch_id"), "batch_id", "left_semi")
     accepted, quarantined = entries_ingest_split(lines, batches)
-    results = analyze_batches(accepted, batches, catalog, year).join(
+    results = analyze_batches(accepted, batches, catalog, year, netting=netting).join(
         batches.select("batch_id", "upload_day"), "batch_id"
     )
-    results = results.select(*RESULT_COLUMNS, "upload_day").persist()
+    results = settle(results.select(*RESULT_COLUMNS, "upload_day"))
     codes = cited_codes(results, catalog, year).join(batches.select("batch_id", "upload_day"), "batch_id")
     quarantined_by_day = quarantined.join(batches.select("batch_id", "upload_day"), "batch_id", "left")
     root = out_dir.rstrip("/")
     paths = {"results": f"{root}/results", "cited_codes": f"{root}/cited_codes", "quarantine": f"{root}/quarantine"}
-    try:
-        for name, df in (("results", results), ("cited_codes", codes), ("quarantine", quarantined_by_day)):
-            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-                "upload_day"
-            ).parquet(paths[name])
-    finally:
-        results.unpersist()
+    days = batches.select("upload_day").distinct()
+    if batch_ids is None:  # lines of unknown uploads have no day
+        days = days.unionByName(spark.range(1).select(F.lit(None).cast("date").alias("upload_day")))
+    for name, df in (("results", results), ("cited_codes", codes), ("quarantine", quarantined_by_day)):
+        marked = df.withColumn(MARK, F.lit(False)).unionByName(days.withColumn(MARK, F.lit(True)), allowMissingColumns=True)
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_day").parquet(paths[name])
     return paths
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``write_batch_analysis``, without the rows that only mark a day."""
+    return spark.read.parquet(path).where(~F.col(MARK)).drop(MARK)
+
+
+def cited_codes_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cited codes as written by upload day, after two single uploads have been run again."""
+    out = out_dir or f"{shared_folder(spark)}/batches-{uuid.uuid4().hex}"
+    paths = write_batch_analysis(spark, data_dir, out)
+    ends = read_upload_batches(spark, data_dir).agg(F.min("batch_id"), F.max("batch_id")).first()
+    write_batch_analysis(spark, data_dir, out, batch_ids=[b for b in ends if b is not None])
+    codes = read_written(spark, paths["cited_codes"])
+    return codes.select(F.col("upload_day").alias("uploaded_on"), "batch_id", *CATALOG_COLUMNS)

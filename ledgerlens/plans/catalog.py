@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.accounts import all_cell_accounts, digit_runs
 from ..operators import catalog as ops
 from ..schema import CELL_LEDGER_SIDE
-from ..session import checkpoint_dir
+from ..session import settle
 from ..sources import drops as drop_ops
 from ..sources.tables import read_catalog, read_catalog_drops
 
@@ -87,8 +87,7 @@ def account_families_of(catalog: DataFrame) -> DataFrame:
     smallest label among its neighbours until no label changes (at most one round per step of
     the longest shortest path, so the loop always ends). Each code contributes a star
     from its smallest account to the others, which connects the same accounts as all pairs.
-    The lineage is cut every round with a reliable checkpoint when the session names a
-    checkpoint folder.
+    Each round is written to the session's shared folder, which also cuts the lineage.
     """
     per_code = catalog.select("fiscal_year", all_cell_accounts().alias("accts")).where(F.size("accts") > 0)
     star = per_code.select("fiscal_year", F.array_min("accts").alias("hub"), F.explode("accts").alias("acct"))
@@ -96,9 +95,7 @@ def account_families_of(catalog: DataFrame) -> DataFrame:
     edges = edges.unionByName(edges.select("fiscal_year", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     nodes = star.select("fiscal_year", F.col("acct").alias("a")).distinct()
     labels = nodes.withColumn("label", F.col("a"))
-    can_checkpoint = checkpoint_dir(catalog.sparkSession) is not None
-    if can_checkpoint:
-        edges = edges.checkpoint()
+    edges = settle(edges)
     while True:
         incoming = edges.join(labels.withColumnRenamed("a", "b"), ["fiscal_year", "b"]).groupBy("fiscal_year", "a").agg(
             F.min("label").alias("nbr")
@@ -106,7 +103,7 @@ def account_families_of(catalog: DataFrame) -> DataFrame:
         new = labels.join(incoming, ["fiscal_year", "a"], "left").select(
             "fiscal_year", "a", F.least("label", F.coalesce("nbr", "label")).alias("label"), F.col("label").alias("_old")
         )
-        new = new.checkpoint() if can_checkpoint else new.cache()
+        new = settle(new)
         changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = new.drop("_old")
         if not changed:

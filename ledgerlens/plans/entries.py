@@ -22,8 +22,9 @@ from ..operators.entries import (
     with_offset_terms,
     with_signature,
 )
-from ..operators.matching import broadcast_catalog, join_levels, level_rows, prepare_catalog, spread_requests
+from ..operators.matching import join_rules, level_rows, rules_of, spread_requests
 from ..schema import CATEGORY_LETTERS, NO_MATCHES, SLOTS
+from ..session import settle
 from ..sources.tables import read_catalog, read_entry_lines, read_upload_batches
 
 LINE_ID = ["batch_id", "line_no", "loaded_at"]
@@ -213,26 +214,37 @@ def unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deep_relaxation_level(spark: SparkSession, data_dir: str, max_level: int = 6) -> DataFrame:
-    """Per signature: the fewest trailing characters to drop (0..max_level) before a code matches."""
+    """Per signature: the fewest trailing characters to drop (0..max_level) before a code matches.
+
+    A signature is tested level by level and leaves after the first that matches. A level at which
+    all its terms are empty matches every code, so that level is answered by counting the edition.
+    """
     catalog = read_catalog(spark, data_dir)
     year = newest_year(catalog)
     prepared = prepare_lines(read_entry_lines(spark, data_dir), F.lit(year), literal_categories(CATEGORY_LETTERS))
     sigs = signatures_of(prepared)
     key = ["fiscal_year", "categories", "debit_terms", "credit_terms"]
-    cat_b = broadcast_catalog(prepare_catalog(catalog, with_text=False), catalog)
-    rows = level_rows(spread_requests(sigs, key), key, F.sequence(F.lit(0), F.lit(max_level)))
-    pairs = join_levels(rows, cat_b, key, with_text=False)
-    per_level = pairs.groupBy(*key, "level").agg(F.count(F.lit(1)).alias("_n"))
-    best = per_level.groupBy(*key).agg(F.min(F.struct("level", "_n")).alias("_b"))
+    rules = rules_of(catalog, with_text=False)
+    edition = catalog.where((F.col("fiscal_year") == year) & F.substring("tc", 1, 1).isin(*CATEGORY_LETTERS)).count()
+    lengths = F.transform(F.concat("debit_terms", "credit_terms"), F.length)
+    left = settle(spread_requests(sigs, key).withColumn("_longest", F.coalesce(F.array_max(lengths), F.lit(0))))
+    found = []
+    for level in range(max_level + 1):
+        rows = level_rows(left.where(F.col("_longest") > level), key, F.array(F.lit(level)))
+        hits = settle(join_rules(rows, rules).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")))
+        every = left.where((F.col("_longest") == level) & (F.lit(edition) > 0)).select(*key, F.lit(edition).cast("bigint").alias("_n"))
+        found.append(hits.unionByName(every).withColumn("_level", F.lit(level)))
+        left = left.where(F.col("_longest") > level).join(hits, key, "left_anti")
+    best = reduce(DataFrame.unionByName, found)
     counts = prepared.groupBy(
         F.col("sig_debits").alias("debit_terms"), F.col("sig_credits").alias("credit_terms")
     ).agg(F.count(F.lit(1)).alias("n_lines"))
-    j = counts.join(best.select("debit_terms", "credit_terms", "_b"), ["debit_terms", "credit_terms"], "left")
+    j = counts.join(best.select("debit_terms", "credit_terms", "_level", "_n"), ["debit_terms", "credit_terms"], "left")
     return j.select(
         "debit_terms",
         "credit_terms",
-        F.col("_b.level").cast("int").alias("min_level"),
-        F.coalesce(F.col("_b._n"), F.lit(0)).cast("int").alias("n_codes"),
+        F.col("_level").alias("min_level"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("int").alias("n_codes"),
         "n_lines",
     )
 

@@ -1,7 +1,7 @@
 """Models learned from reviewers' decisions, trained and applied with Spark MLlib.
 
 The code suggester's features are the line's normalised accounts as side-tagged tokens
-("d=411900", "c=445000") plus their 4- and 3-digit prefixes, hashed into a sparse vector; the
+("d=411900", "c=445000") plus their 4- and 3-digit prefixes, each counted as a feature of its own; the
 risk model uses the matcher's own outcome (match type, code count, close level, concern). Training is one
 distributed pass (Naive Bayes counts, or logistic-regression gradient steps); scoring is a
 per-row model application, so both grow with the data.
@@ -11,18 +11,17 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.audit import latest_reviews
 from ..schema import CREDIT_SLOTS, DEBIT_SLOTS
+from ..session import settle
 from ..sources.tables import read_entry_reviews
 from .batches import batch_analysis_full
 
-NUM_FEATURES = 1 << 12
-
 
 def account_tokens() -> Column:
     """Side-tagged account tokens with 4- and 3-character prefixes, from normalised slots."""
@@ -42,8 +41,9 @@ def reviewed_lines(analysis: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def code_suggester() -> Pipeline:
+    """The features are the tokens that occur in reviewed lines, so no two share one."""
     return Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=1 << 24),
         NaiveBayes(modelType="multinomial", smoothing=0.5),
     ])
 
@@ -70,7 +70,7 @@ def suggest_codes_learned(spark: SparkSession, data_dir: str, min_codes: int = 3
 
     The model is trained on every reviewed line with an assigned code (latest review wins).
     """
-    analysis = batch_analysis_full(spark, data_dir).persist()
+    analysis = settle(batch_analysis_full(spark, data_dir))
     labelled = reviewed_lines(analysis, read_entry_reviews(spark, data_dir))
     model = fit_code_suggester(labelled)
     targets = analysis.where(F.col("match_type").isNull() | (F.col("n_codes") >= min_codes))
@@ -79,7 +79,7 @@ def suggest_codes_learned(spark: SparkSession, data_dir: str, min_codes: int = 3
 
 
 def risk_features(df: DataFrame) -> DataFrame:
-    """Tokens of the matcher's outcome: match type, concern, code count (capped) and level.
+    """Tokens of the matcher's outcome: match type, concern, code count (by powers of two) and level.
 
     Reviewers' reassignments follow how the matcher fared much more than which accounts a
     line holds; on held-out reviews the account tokens only added noise.
@@ -88,7 +88,7 @@ def risk_features(df: DataFrame) -> DataFrame:
     tokens = F.array(
         F.concat(F.lit("mt="), F.coalesce(mt, F.lit("none"))),
         F.concat(F.lit("pc="), F.col("potential_concern")),
-        F.concat(F.lit("nc="), F.least(F.col("n_codes"), F.lit(5)).cast("string")),
+        F.concat(F.lit("nc="), F.floor(F.log2(F.col("n_codes") + 1)).cast("string")),
         F.concat(F.lit("lv="), F.coalesce(F.col("best_level"), F.lit(-1)).cast("string")),
     )
     return df.withColumn("tokens", tokens)
@@ -111,7 +111,7 @@ def concern_risk_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The order is a distributed range sort; no ranking window gathers all lines in one task.
     """
-    analysis = batch_analysis_full(spark, data_dir).persist()
+    analysis = settle(batch_analysis_full(spark, data_dir))
     labelled = reviewed_lines(analysis, read_entry_reviews(spark, data_dir))
     model = fit_risk_model(labelled)
     scored = model.transform(risk_features(analysis))

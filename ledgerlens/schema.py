@@ -55,8 +55,8 @@ DEBIT_SLOTS = ("debit1", "debit2", "debit3")
 CREDIT_SLOTS = ("credit1", "credit2", "credit3")
 SLOTS = DEBIT_SLOTS + CREDIT_SLOTS
 
-# Terms per side that a journal entry or a lookup can carry.
-MAX_TERMS = 3
+# Account slots on each side of an entry line or a logged lookup.
+SLOT_TERMS = 3
 
 # Characters an account slot is cut to before matching.
 SLOT_WIDTH = 6

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..schema import CATALOG_COLUMNS, FILE_COLUMNS, PAYLOAD_COLUMNS
 
-NAME_PATTERN = r"^tc_tool_([0-9]+)\.json$"
+NAME_PATTERN = r"\Atc_tool_([0-9]+)\.json\z"
 
 
 def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,8 +29,15 @@ def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _object_of(body: Column) -> Column:
-    """The top-level JSON object as a map of raw member texts; NULL when not an object."""
-    return F.from_json(body, "map<string,string>", {"mode": "PERMISSIVE"})
+    """The top-level JSON object as a map of raw member texts; NULL when the body is not exactly one.
+
+    The parser stops after the first value, so the body is read as an element of an array whose end is
+    marked: only if nothing else stands in the body is the mark the second element.
+    """
+    mark = F.md5(body.cast("binary"))
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>")
+    whole = (F.size(parts) == 2) & (F.get(parts, 1) == mark)
+    return F.from_json(F.when(whole, F.get(parts, 0)), "map<string,string>")
 
 
 def parsed_drops(drops: DataFrame) -> DataFrame:
@@ -51,7 +58,11 @@ def parsed_drops(drops: DataFrame) -> DataFrame:
         .when(F.col("_top").isNull(), F.lit("bad_json"))
         .when(~all_present, F.lit("missing_column"))
     )
-    codes = F.array_distinct(F.concat(*[F.map_keys(F.col(f"_m{i}")) for i in range(len(FILE_COLUMNS))]))
+    # Description comes first, the other objects as they stand in the file.
+    order = F.map_keys("_top")
+    rest = [F.struct(F.array_position(order, name).alias("place"), F.map_keys(F.col(f"_m{i}")).alias("keys"))
+            for i, name in enumerate(FILE_COLUMNS) if i]
+    codes = F.array_distinct(F.concat(F.map_keys(F.col("_m0")), F.flatten(F.array_sort(F.array(*rest))["keys"])))
     return staged.withColumn("reason", reason).withColumn("_codes", F.when(F.col("reason").isNull(), codes))
 
 
@@ -77,11 +88,14 @@ def rejected_drops(drops: DataFrame) -> DataFrame:
 def catalog_scan(drops: DataFrame) -> DataFrame:
     """One row per (valid drop, code) in file order, with the nine payload texts.
 
-    tc_pos follows the key order of Description, then codes found only in later column
+    tc_pos follows the key order of Description, then codes found only in other column
     objects in first-seen order; a code missing from an object is NULL there.
     """
-    p = parsed_drops(drops).where(F.col("reason").isNull())
-    rows = p.select("file_name", "received_at", "_year", *[f"_m{i}" for i in range(len(FILE_COLUMNS))],
+    return _codes_of(parsed_drops(drops).where(F.col("reason").isNull()))
+
+
+def _codes_of(parsed: DataFrame) -> DataFrame:
+    rows = parsed.select("file_name", "received_at", "_year", *[f"_m{i}" for i in range(len(FILE_COLUMNS))],
                     F.posexplode("_codes").alias("tc_pos", "tc"))
     return rows.select(
         "file_name",
@@ -94,19 +108,25 @@ def catalog_scan(drops: DataFrame) -> DataFrame:
 
 
 def winning_drops(drops: DataFrame) -> DataFrame:
-    """Per fiscal year, the valid drop with the latest received_at (file_name breaks ties)."""
-    p = parsed_drops(drops).where(F.col("reason").isNull()).select("file_name", "received_at", F.col("_year").alias("fiscal_year"))
-    w = Window.partitionBy("fiscal_year").orderBy(F.col("received_at").desc(), F.col("file_name").desc())
-    return p.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """Per fiscal year, the valid drop with the latest received_at (file_name breaks ties), parsed.
+
+    Of a drop that was delivered twice unchanged one delivery is taken.
+    """
+    w = Window.partitionBy("_year").orderBy(F.col("received_at").desc(), F.col("file_name").desc())
+    valid = parsed_drops(drops).where(F.col("reason").isNull())
+    return valid.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
 def merged_catalog(catalog: DataFrame, drops: DataFrame) -> DataFrame:
-    """The catalog with every year that has a winning drop replaced wholly by that drop."""
-    win = winning_drops(drops)
-    scanned = catalog_scan(drops).join(win, ["file_name", "received_at", "fiscal_year"], "left_semi")
-    new_rows = scanned.select(*CATALOG_COLUMNS)
-    kept = catalog.select(*CATALOG_COLUMNS).join(win.select("fiscal_year"), "fiscal_year", "left_anti")
-    return kept.unionByName(new_rows)
+    """The catalog with every year that has a winning drop replaced wholly by that drop.
+
+    Delivered and stored codes are lined up by year, and where a year has delivered ones only these
+    are kept, so each drop is parsed once.
+    """
+    new_rows = _codes_of(winning_drops(drops)).select(*CATALOG_COLUMNS).withColumn("_new", F.lit(1))
+    both = catalog.select(*CATALOG_COLUMNS).withColumn("_new", F.lit(0)).unionByName(new_rows)
+    newest = F.max("_new").over(Window.partitionBy("fiscal_year"))
+    return both.withColumn("_newest", newest).where(F.col("_new") == F.col("_newest")).select(*CATALOG_COLUMNS)
 
 
 def write_catalog_ingest(catalog: DataFrame, drops: DataFrame, out_dir: str) -> dict[str, str]:

@@ -1,157 +1,96 @@
 """Structured Streaming jobs over arriving journal-entry lines and lookup requests.
 
-Every job reads a file stream, and each micro-batch upserts bucketed Parquet tables through
-``foreachBatch`` (see ``keyed_table``). The stream's checkpoint records which files were
-processed; the table updates are idempotent, so a restart that replays the last micro-batch
-leaves the tables as they would have been. Static inputs (upload batches, the catalog) are
-read once per micro-batch.
+Every job reads a file stream and stores what each micro-batch yields as a part of its tables (see
+``part_table``). The stream's checkpoint lies beside the tables, so a job started again with the
+same ``out_dir`` goes on where it stopped. Only lines that arrive are analysed; the state of the whole
+table is settled when it is read. Static inputs (upload batches, the catalog) are read once per job.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.analysis import (
-    literal_categories,
-    prepare_lines,
-    result_columns,
-    signature_results,
-)
+from ..operators.analysis import literal_categories, prepare_lines, result_columns, signature_results
 from ..operators.catalog import newest_year
-from ..operators.entries import classify_current, current_lines
+from ..operators.entries import classify_current
 from ..plans.batches import RESULT_COLUMNS, analyze_batches
 from ..plans.lookups import PAIR_COLUMNS, answer_requests, logged_requests
 from ..schema import CATEGORY_LETTERS
-from ..session import ensure_checkpoint_dir
+from ..session import settle, shared_folder
 from ..sources.tables import read_catalog, read_upload_batches
-from .keyed_table import BUCKET, latest_by, read_keyed, upsert
+from .part_table import latest_rows, read_parts, write_part
 
 LINE_KEY = ["batch_id", "line_no"]
-
-# Lines of one upload arrive together, so line tables are bucketed by upload alone.
-LINE_BUCKETS = 256
-
-
-def line_bucket():
-    return F.pmod(F.xxhash64("batch_id"), F.lit(LINE_BUCKETS)).cast("int")
+# A later load supersedes an earlier one; of loads of the same time the later table's counts.
+LOAD_ORDER = ["loaded_at", "_table"]
+COUNTS = ["n_lines", "n_exact", "n_close", "n_unmatched", "n_concern"]
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's tables and stream checkpoint, under the session's checkpoint
-    folder (a shared folder on a cluster)."""
-    base = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="ledgerlens-"))
-    return f"{base.rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+    """A new folder for a job's tables and checkpoint, in the folder that all executors share."""
+    return f"{shared_folder(spark)}/streams/{name}-{uuid.uuid4().hex}"
 
 
-def _table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None) -> DataFrame:
-    path = f"{data_dir.rstrip('/')}/{name}*.parquet"
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
+def _table_stream(spark: SparkSession, data_dir: str, tables: tuple[str, ...], max_files: int | None) -> DataFrame:
+    """The rows of one or more tables with equal columns as one stream; ``_table`` numbers the tables."""
+    stream = None
+    for number, name in enumerate(tables):
+        root = data_dir.rstrip("/")
+        reader = spark.readStream.schema(spark.read.parquet(f"{root}/{name}.parquet").schema)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        rows = reader.parquet(f"{root}/{name}*.parquet").withColumn("_table", F.lit(number))
+        stream = rows if stream is None else stream.unionByName(rows)
+    return stream
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+def _run(stream: DataFrame, handler, out_dir: str) -> None:
+    """Process what has arrived and is not yet in the tables under ``out_dir``, then stop."""
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def merge_loads(spark: SparkSession, current_path: str, batch_df: DataFrame, batches: DataFrame) -> DataFrame:
-    """Upsert a micro-batch of loaded lines into the current table; returns the touched buckets.
-
-    The stored row per (batch_id, line_no) is the latest load, whatever its quarantine status,
-    so a later load that is quarantined hides an earlier accepted one, as in batch ingest.
-    """
-    latest = current_lines(batch_df)
-    merged = upsert(spark, current_path, latest, LINE_KEY, latest_by("loaded_at", LINE_KEY),
-                    buckets=LINE_BUCKETS, bucket_cols=["batch_id"])
-    return classify_current(merged, batches)
+# --- Loaded lines -----------------------------------------------------------------------------
 
 
-def entries_ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None,
-                          checkpoint: str | None = None) -> dict[str, str]:
-    """Maintain the current-lines table from the stream of loaded lines."""
-    root = out_dir.rstrip("/")
-    paths = {"current": f"{root}/current", "quarantine": f"{root}/quarantine",
-             "checkpoint": checkpoint or f"{root}/_checkpoint"}
+def ingest_stream(spark: SparkSession, data_dir: str, out_dir: str, tables: tuple[str, ...] = ("entry_lines",),
+                  max_files: int | None = None) -> str:
+    """Store arriving loads, sound and quarantined ones in folders of their own; returns the path."""
     batches = read_upload_batches(spark, data_dir)
+    path = f"{out_dir.rstrip('/')}/loads"
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        touched = merge_loads(spark, paths["current"], batch_df, batches)
-        bad = touched.where(F.col("quarantine_reason").isNotNull()).drop(BUCKET)
-        bad.withColumn("_bucket_of_batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("_bucket_of_batch").parquet(paths["quarantine"])
+    def handle(rows: DataFrame, part: int) -> None:
+        loads = classify_current(latest_rows(rows, LINE_KEY, LOAD_ORDER), batches)
+        state = F.when(F.col("quarantine_reason").isNull(), "current").otherwise("quarantine")
+        write_part(loads.withColumn("state", state), path, part, by="state")
 
-    _run(_table_stream(spark, data_dir, "entry_lines", max_files), handle, paths["checkpoint"])
-    return paths
+    _run(_table_stream(spark, data_dir, tables, max_files), handle, out_dir.rstrip("/"))
+    return path
 
 
-def streamed_current_lines(spark: SparkSession, current_path: str, data_dir: str) -> DataFrame:
-    """Accepted current lines of a streamed current table."""
-    stored = read_keyed(spark, current_path)
-    classified = classify_current(stored.drop(BUCKET), read_upload_batches(spark, data_dir))
-    return classified.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
+def stored_lines(spark: SparkSession, path: str, state: str) -> DataFrame:
+    """The lines whose latest load is ``current`` or in ``quarantine``."""
+    settled = latest_rows(read_parts(spark, path), LINE_KEY, LOAD_ORDER)
+    return settled.where(F.col("state") == state).drop("_table", "state")
 
 
-def streaming_entries_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the ingest stream over all loaded lines and return the final current-lines table."""
-    paths = entries_ingest_stream(spark, data_dir, work_dir(spark, "entries_ingest"))
-    columns = spark.read.parquet(f"{data_dir.rstrip('/')}/entry_lines.parquet").columns
-    return streamed_current_lines(spark, paths["current"], data_dir).select(*columns)
+def streaming_entries_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ingest stream over all loaded lines and return the current lines."""
+    path = ingest_stream(spark, data_dir, out_dir or work_dir(spark, "entries_ingest"))
+    return stored_lines(spark, path, "current").drop("quarantine_reason")
 
 
-def batch_analysis_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None) -> dict[str, str]:
-    """Keep a results table current as lines arrive: each touched bucket is re-analysed.
+def streaming_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ingest over stored and newly arrived loads; return the lines now in quarantine."""
+    tables = ("entry_lines", "entry_arrivals")
+    path = ingest_stream(spark, data_dir, out_dir or work_dir(spark, "quarantine"), tables)
+    return stored_lines(spark, path, "quarantine").withColumnRenamed("quarantine_reason", "reason")
 
-    Results are recomputed from the merged current rows of the touched buckets, so a later load
-    replaces the earlier result and a quarantined load removes it; quarantined rows are stored
-    with a NULL result and filtered on read, so a bucket never loses its partition.
-    """
-    root = out_dir.rstrip("/")
-    paths = {
-        "current": f"{root}/current",
-        "results": f"{root}/results",
-        "quarantine": f"{root}/quarantine",
-        "checkpoint": f"{root}/_checkpoint",
-    }
-    batches = read_upload_batches(spark, data_dir)
-    catalog = read_catalog(spark, data_dir)
-
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        touched = merge_loads(spark, paths["current"], batch_df, batches)
-        year = F.lit(newest_year(catalog))
-        ok = touched.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
-        analysed = analyze_batches(ok.drop(BUCKET), batches, catalog, year).select(*RESULT_COLUMNS, "posted_on")
-        bad = touched.where(F.col("quarantine_reason").isNotNull())
-        held = bad.select(*LINE_KEY, "entity_id", "posted_on", F.lit(True).alias("_quarantined"))
-        rows = analysed.withColumn("_quarantined", F.lit(False)).unionByName(held, allowMissingColumns=True)
-        rows = rows.withColumn(BUCKET, line_bucket())
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
-            paths["results"]
-        )
-        bad.drop(BUCKET).withColumn("_bucket_of_batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("_bucket_of_batch").parquet(paths["quarantine"])
-
-    _run(_table_stream(spark, data_dir, "entry_lines", max_files), handle, paths["checkpoint"])
-    return paths
 
-
-def streamed_results(spark: SparkSession, results_path: str) -> DataFrame:
-    stored = read_keyed(spark, results_path)
-    return stored.where(~F.col("_quarantined")).drop("_quarantined", BUCKET)
-
-
-def streaming_batch_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the analysis stream over all loaded lines and return the final results table."""
-    paths = batch_analysis_stream(spark, data_dir, work_dir(spark, "batch_analysis"))
-    return streamed_results(spark, paths["results"]).select(*RESULT_COLUMNS)
+# --- Analysis ---------------------------------------------------------------------------------
 
 
 def concern_counts_of(results: DataFrame) -> DataFrame:
@@ -166,149 +105,119 @@ def concern_counts_of(results: DataFrame) -> DataFrame:
     )
 
 
-def streaming_concern_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts kept current with the streamed results; superseded loads no longer count.
+def _standing(results: DataFrame) -> DataFrame:
+    return latest_rows(results, LINE_KEY, LOAD_ORDER).where(F.col("state") == "current")
+
 
-    After each micro-batch, the counts of the (entity, day) groups the batch touched are
-    recomputed from the stored results and upserted, which is idempotent on replay.
+def analysis_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files: int | None = None,
+                    counts: bool = False) -> dict[str, str]:
+    """Analyse arriving lines and store their results; quarantined lines are stored apart.
+
+    With ``counts`` each micro-batch also stores by how much it changes the daily counts: the counts
+    of the lines it carries as they stand after it, less those before it.
     """
-    root = work_dir(spark, "concern_counts")
-    paths = {
-        "current": f"{root}/current",
-        "results": f"{root}/results",
-        "counts": f"{root}/counts",
-        "checkpoint": f"{root}/_checkpoint",
-    }
+    root = out_dir.rstrip("/")
+    paths = {"results": f"{root}/results", "counts": f"{root}/counts"}
     batches = read_upload_batches(spark, data_dir)
     catalog = read_catalog(spark, data_dir)
-    group = ["entity_id", "day"]
-
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        old = read_keyed(spark, paths["results"])
-        old_groups = None
-        if old is not None:
-            keys = batch_df.select(*LINE_KEY).distinct()
-            old_groups = old.join(keys, LINE_KEY, "left_semi").select("entity_id", F.col("posted_on").alias("day"))
-        touched = merge_loads(spark, paths["current"], batch_df, batches)
-        year = F.lit(newest_year(catalog))
-        ok = touched.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
-        analysed = analyze_batches(ok.drop(BUCKET), batches, catalog, year).select(*RESULT_COLUMNS, "posted_on")
-        bad = touched.where(F.col("quarantine_reason").isNotNull())
-        held = bad.select(*LINE_KEY, "entity_id", "posted_on", F.lit(True).alias("_quarantined"))
-        rows = analysed.withColumn("_quarantined", F.lit(False)).unionByName(held, allowMissingColumns=True)
-        rows = rows.withColumn(BUCKET, line_bucket())
-        rows = rows.checkpoint(eager=True)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(
-            paths["results"]
-        )
-        groups = rows.select("entity_id", F.col("posted_on").alias("day"))
-        if old_groups is not None:
-            groups = groups.unionByName(old_groups)
-        groups = groups.distinct()
-        stored = streamed_results(spark, paths["results"])
-        g = groups.select(F.col("entity_id").alias("_e"), F.col("day").alias("_d"))
-        in_group = (stored["entity_id"] == g["_e"]) & stored["posted_on"].eqNullSafe(g["_d"])
-        fresh = concern_counts_of(stored.join(g, in_group, "left_semi"))
-        f = fresh.select(F.col("entity_id").alias("_e"), F.col("day").alias("_d"))
-        seen = (groups["entity_id"] == f["_e"]) & groups["day"].eqNullSafe(f["_d"])
-        zero = groups.join(f, seen, "left_anti").select(*group, *[F.lit(0).cast("bigint").alias(c) for c in
-                                                                      ("n_lines", "n_exact", "n_close", "n_unmatched", "n_concern")])
-        upsert(spark, paths["counts"], fresh.unionByName(zero).withColumn("_new", F.lit(1)), group,
-               latest_by("_new", group), buckets=16)
-
-    _run(_table_stream(spark, data_dir, "entry_lines", None), handle, paths["checkpoint"])
-    counts = read_keyed(spark, paths["counts"])
-    return counts.where(F.col("n_lines") > 0).select("entity_id", "day", "n_lines", "n_exact", "n_close",
-                                                       "n_unmatched", "n_concern")
-
-
-def streaming_lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer logged lookup requests as they arrive; results are kept once per request."""
-    root = work_dir(spark, "lookup_batch")
-    paths = {"results": f"{root}/results", "checkpoint": f"{root}/_checkpoint"}
+    columns = [*RESULT_COLUMNS, "posted_on", *LOAD_ORDER]
+
+    def handle(rows: DataFrame, part: int) -> None:
+        loads = classify_current(latest_rows(rows, LINE_KEY, LOAD_ORDER), batches)
+        sound = loads.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
+        results = analyze_batches(sound, batches, catalog, F.lit(newest_year(catalog))).select(*columns)
+        held = loads.where(F.col("quarantine_reason").isNotNull())
+        held = held.select(*[c for c in columns if c in held.columns], "quarantine_reason")
+        both = results.withColumn("state", F.lit("current")).unionByName(
+            held.withColumn("state", F.lit("quarantine")), allowMissingColumns=True)
+        write_part(both, paths["results"], part, by="state")
+        if not counts:
+            return
+        arrived = read_parts(spark, f"{paths['results']}/part_no={part}")
+        earlier = read_parts(spark, paths["results"], before=part)
+        before = earlier.join(arrived.select(*LINE_KEY), LINE_KEY, "left_semi")
+        less = [(-F.col(c)).alias(c) for c in COUNTS]
+        change = concern_counts_of(_standing(before.unionByName(arrived.select(*before.columns)))).unionByName(
+            concern_counts_of(_standing(before)).select("entity_id", "day", *less))
+        write_part(change, paths["counts"], part)
+
+    _run(_table_stream(spark, data_dir, ("entry_lines",), max_files), handle, root)
+    return paths
+
+
+def stored_results(spark: SparkSession, path: str) -> DataFrame:
+    """The results of the current lines."""
+    return _standing(read_parts(spark, path)).select(*RESULT_COLUMNS)
+
+
+def stored_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The daily counts, summed over all changes."""
+    sums = [F.sum(c).cast("bigint").alias(c) for c in COUNTS]
+    return read_parts(spark, path).groupBy("entity_id", "day").agg(*sums).where(F.col("n_lines") > 0)
+
+
+def streaming_batch_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the analysis stream over all loaded lines and return the results table."""
+    return stored_results(spark, analysis_stream(spark, data_dir, out_dir or work_dir(spark, "analysis"))["results"])
+
+
+def streaming_concern_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the analysis stream with its running counts and return the counts."""
+    paths = analysis_stream(spark, data_dir, out_dir or work_dir(spark, "concern_counts"), counts=True)
+    return stored_counts(spark, paths["counts"])
+
+
+# --- Lookups and signatures -------------------------------------------------------------------
+
+
+def streaming_lookup_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files: int | None = None) -> DataFrame:
+    """Answer logged lookup requests as they arrive; the answers of each request are stored once."""
+    root = (out_dir or work_dir(spark, "lookups")).rstrip("/")
     catalog = read_catalog(spark, data_dir)
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        reqs = logged_requests(batch_df)
-        found = answer_requests(reqs, catalog, ["request_id"]).withColumn("_new", F.lit(1))
-        upsert(spark, paths["results"], found, ["request_id", "tc"], latest_by("_new", ["request_id", "tc"]),
-               buckets=16)
+    def handle(rows: DataFrame, part: int) -> None:
+        answers = answer_requests(logged_requests(rows), catalog, ["request_id"])
+        write_part(answers.select("request_id", *PAIR_COLUMNS), f"{root}/answers", part)
 
-    _run(_table_stream(spark, data_dir, "lookup_requests", None), handle, paths["checkpoint"])
-    stored = read_keyed(spark, paths["results"])
-    if stored is None:
-        return spark.createDataFrame([], "request_id bigint, fiscal_year int, tc string, tc_pos int, tier string, "
-                                         "level int, rank int")
-    return stored.select("request_id", *PAIR_COLUMNS)
+    _run(_table_stream(spark, data_dir, ("lookup_requests",), max_files), handle, root)
+    return read_parts(spark, f"{root}/answers")
 
 
-def incremental_signature_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_signature_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                  max_files: int | None = None) -> DataFrame:
     """A stored table of results per distinct signature, matching only signatures not seen before.
 
-    Each micro-batch's signatures are anti-joined with the stored ones of their buckets, and
-    only the new ones are matched. When the newest edition differs from the one the stored
-    rows were computed with, every stored signature is matched again.
+    Signatures whose results come from another edition than the newest count as not seen, so a new
+    edition is matched with all of them. When each signature was first loaded is kept apart.
     """
-    root = work_dir(spark, "signature_matches")
-    paths = {"table": f"{root}/signatures", "checkpoint": f"{root}/_checkpoint"}
+    root = (out_dir or work_dir(spark, "signatures")).rstrip("/")
     catalog = read_catalog(spark, data_dir)
     key = ["debit_terms", "credit_terms"]
     cats = literal_categories(CATEGORY_LETTERS)
 
-    def results_for(sigs: DataFrame, year: int) -> DataFrame:
-        prepared = sigs.select(
-            F.lit(year).alias("_sig_year"), cats.alias("_sig_categories"),
-            F.col("debit_terms").alias("sig_debits"), F.col("credit_terms").alias("sig_credits"),
-            "first_loaded_at", F.lit(False).alias("starts_with_4"),
-        )
-        per_sig = signature_results(prepared, catalog)
-        renamed = per_sig.withColumnsRenamed(
-            {"fiscal_year": "_sig_year", "categories": "_sig_categories", "debit_terms": "sig_debits",
-             "credit_terms": "sig_credits"}
-        )
-        j = prepared.join(renamed, ["_sig_year", "_sig_categories", "sig_debits", "sig_credits"], "left")
-        out = j.withColumns(result_columns())
-        return out.select(
-            F.col("sig_debits").alias("debit_terms"), F.col("sig_credits").alias("credit_terms"),
-            "matching_tcs", "match_type", F.coalesce(F.col("two_ledger"), F.lit(False)).alias("two_ledger"),
-            "first_loaded_at", F.lit(year).alias("edition_year"),
-        )
-
-    def combine(rows: DataFrame) -> DataFrame:
-        m = rows.groupBy(*key).agg(
-            F.min(F.struct("_order", "matching_tcs", "match_type", "two_ledger", "edition_year")).alias("_m"),
-            F.min("first_loaded_at").alias("first_loaded_at"),
-        )
-        return m.select(*key, "_m.matching_tcs", "_m.match_type", "_m.two_ledger", "first_loaded_at",
-                        "_m.edition_year", F.lit(0).alias("_order"))
-
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        year = newest_year(catalog)
-        sig_lines = prepare_lines(batch_df, F.lit(year), cats)
-        sigs = sig_lines.groupBy(F.col("sig_debits").alias("debit_terms"), F.col("sig_credits").alias("credit_terms")).agg(
-            F.min("loaded_at").alias("first_loaded_at")
-        )
-        stored = read_keyed(spark, paths["table"])
-        if stored is not None and stored.where(F.col("edition_year") != year).limit(1).count():
-            sigs = sigs.unionByName(stored.select(*key, "first_loaded_at"))
-            sigs = sigs.groupBy(*key).agg(F.min("first_loaded_at").alias("first_loaded_at"))
-            fresh = results_for(sigs, year).withColumn("_order", F.lit(-1))
-        else:
-            if stored is not None:
-                known = stored.select(*key, F.lit(True).alias("_known"))
-                times = sigs.join(known, key, "left").where(F.col("_known"))
-                new = sigs.join(stored.select(*key), key, "left_anti")
-                fresh = results_for(new, year).withColumn("_order", F.lit(0)).unionByName(
-                    times.select(*key, "first_loaded_at").withColumns(
-                        {"matching_tcs": F.lit(None).cast("string"), "match_type": F.lit(None).cast("string"),
-                         "two_ledger": F.lit(None).cast("boolean"), "edition_year": F.lit(year), "_order": F.lit(1)}
-                    )
-                )
-            else:
-                fresh = results_for(sigs, year).withColumn("_order", F.lit(0))
-        upsert(spark, paths["table"], fresh, key, combine, buckets=16)
-
-    _run(_table_stream(spark, data_dir, "entry_lines", None), handle, paths["checkpoint"])
-    stored = read_keyed(spark, paths["table"])
-    return stored.select(*key, "matching_tcs", "match_type", "two_ledger", "first_loaded_at")
+    def results_for(signatures: DataFrame, year: int) -> DataFrame:
+        prepared = signatures.select(F.lit(year).alias("_sig_year"), cats.alias("_sig_categories"),
+                                     F.col("debit_terms").alias("sig_debits"), F.col("credit_terms").alias("sig_credits"))
+        found = signature_results(prepared, catalog).drop("fiscal_year", "categories")
+        out = signatures.join(found, key, "left").withColumn("starts_with_4", F.lit(False)).withColumns(result_columns())
+        return out.select(*key, F.struct(F.lit(year).alias("edition_year"), "matching_tcs", "match_type",
+                                         F.coalesce("two_ledger", F.lit(False)).alias("two_ledger")).alias("result"))
 
+    def handle(rows: DataFrame, part: int) -> None:
+        year = newest_year(catalog)
+        lines = prepare_lines(rows, F.lit(year), cats)
+        arrived = settle(lines.groupBy(F.col("sig_debits").alias("debit_terms"), F.col("sig_credits").alias("credit_terms"))
+                         .agg(F.min("loaded_at").alias("first_loaded_at")))
+        wanted = arrived.select(*key)
+        earlier = read_parts(spark, f"{root}/signatures", before=part)
+        if earlier is not None:
+            known = earlier.where(F.col("result.edition_year") == year).select(*key)
+            wanted = wanted.unionByName(earlier.select(*key)).distinct().join(known, key, "left_anti")
+        write_part(results_for(wanted, year), f"{root}/signatures", part)
+        write_part(arrived, f"{root}/times", part)
+
+    _run(_table_stream(spark, data_dir, ("entry_lines",), max_files), handle, root)
+    results = read_parts(spark, f"{root}/signatures").groupBy(*key).agg(F.max("result").alias("result"))
+    times = read_parts(spark, f"{root}/times").groupBy(*key).agg(F.min("first_loaded_at").alias("first_loaded_at"))
+    return results.join(times, key).select(*key, "result.matching_tcs", "result.match_type", "result.two_ledger", "first_loaded_at")

@@ -26,27 +26,6 @@ def normalize(v):
     return v[:6]
 
 
-def offset(debits, credits):
-    d, c = list(debits), list(credits)
-    for v in sorted(set(d) & set(c)):
-        if v in d and v in c:
-            if len(d) > len(c):
-                d.remove(v)
-            else:
-                c.remove(v)
-    return d, c
-
-
-def net(debits, credits):
-    d, c = list(debits), list(credits)
-    for v in set(d) & set(c):
-        m = min(d.count(v), c.count(v))
-        for _ in range(m):
-            d.remove(v)
-            c.remove(v)
-    return d, c
-
-
 def compiles(p):
     try:
         re.compile(p)
@@ -118,10 +97,12 @@ def two_ledger(code):
     return b and p
 
 
-def analyze_line(slots, codes, categories=tuple("ABCDEFGH")):
-    """(matching_tcs, match_type, potential_concern, best_level) for one line's six raw slots."""
+def analyze_line(slots, d, c, codes, categories=tuple("ABCDEFGH")):
+    """(matching_tcs, match_type, potential_concern, best_level) for one line.
+
+    ``slots`` are its six raw slots, ``d`` and ``c`` the terms left on each side after offsetting.
+    """
     norm = [normalize(s) for s in slots]
-    d, c = offset(norm[:3], norm[3:])
     terms = [t for t in d + c if t]
     if not all(compiles(t) for t in terms):
         return None, "Invalid Pattern", "", None

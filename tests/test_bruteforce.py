@@ -3,7 +3,11 @@
 import duckdb
 import pytest
 
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.entries import normalize_accounts, with_offset_terms
 from ledgerlens.plans import analysis, batches, lookups
+from ledgerlens.schema import SLOTS
 
 import bruteforce as bf
 
@@ -20,6 +24,14 @@ def _codes(tiny_dir, year=None):
     return [dict(zip(cols, r)) for r in rows]
 
 
+def _terms(spark, tiny_dir):
+    """The offset terms of every combination of slots, as the engine has them (tested in test_offsets)."""
+    lines = spark.read.parquet(f"{tiny_dir}/entry_lines.parquet").select(*SLOTS).distinct()
+    raw = lines.withColumns({f"raw_{s}": F.col(s) for s in SLOTS})
+    rows = with_offset_terms(normalize_accounts(raw)).collect()
+    return {tuple(r[f"raw_{s}"] for s in SLOTS): (r.debit_terms, r.credit_terms) for r in rows}
+
+
 def _newest(tiny_dir):
     return _rows(tiny_dir, "select max(fiscal_year) from '{path}/tc_catalog.parquet'")[0][0]
 
@@ -36,10 +48,11 @@ def test_analyze_entries_matches_bruteforce(spark, data_root, folder):
     )
     expected = {}
     cache = {}
+    terms = _terms(spark, tiny_dir)
     for r in lines:
         slots = tuple(r[3:])
         if slots not in cache:
-            cache[slots] = bf.analyze_line(slots, codes)[:3]
+            cache[slots] = bf.analyze_line(slots, *terms[slots], codes)[:3]
         key = (r[0], r[1])
         expected.setdefault(key, []).append(cache[slots])
     got = {}
@@ -108,6 +121,7 @@ def test_batch_analysis_matches_bruteforce(spark, data_root, folder):
         if key not in latest or r[2] > latest[key][2]:
             latest[key] = r
     expected = {}
+    terms = _terms(spark, tiny_dir)
     for key, r in latest.items():
         if key[0] not in cats:
             continue
@@ -116,7 +130,7 @@ def test_batch_analysis_matches_bruteforce(spark, data_root, folder):
         if not all(bf.compiles(t) for t in norm if t):
             continue
         selected = tuple("ABCDEFGH") if cats[key[0]] is None else tuple(cats[key[0]])
-        tcs, mtype, concern, _ = bf.analyze_line(slots, codes, selected)
+        tcs, mtype, concern, _ = bf.analyze_line(slots, *terms[tuple(slots)], codes, selected)
         expected[key] = (tuple(norm), tcs, mtype, concern, year)
     got = {
         (r.batch_id, r.line_no): ((r.debit1, r.debit2, r.debit3, r.credit1, r.credit2, r.credit3),

@@ -49,6 +49,8 @@ LOOKUPS = [
     ("L9", ["777"], [], "", ["E120", "B102", "A104", "A104R", "A116", "G120", "C108", "Z900", "A120"], {"close"}),
     ("L10", ["445100"], [], "apportionment", ["A116"], {"close"}),
     ("L11", ["999999"], [], "", [], set()),
+    ("L12", ["4111", "4119", "101", "411900", "1"], ["445", "3101", "000", "0"], "", ["A104"], {"exact"}),
+    ("L13", ["4111", "4119", "101", "ZZZZZ"], [], "", [], set()),
 ]
 
 
