@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
+import sys
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -174,7 +175,8 @@ def learn_words(texts: list[tuple[int, list[str]]], clean_weight: float = 1.0) -
     each clean one stands for. The second result is the probability for texts without any.
     """
     vocabularies = [set(words) for label, words in texts if label]
-    toxic = [{f for w in words for f in features(w)} for words in vocabularies]
+    one: dict[str, str] = {}  # equal features of different texts as one string
+    toxic = [{one.setdefault(f, f) for w in words for f in features(w)} for words in vocabularies]
     clean = [words for label, words in texts if not label]
     least = max(LEAST_TEXTS, LEAST_SHARE * len(toxic))
     frequent = {f for f, n in Counter(f for found in toxic for f in found).items() if n >= least}
@@ -292,7 +294,7 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     model = letter_model(count_letters(documents))
     sample, weight = labelled_sample(documents.select("doc_id", "text"), labels.where(~held_out(F.col("doc_id"))))
     rows = sample.select("toxic", restored_words(F.col("text"), model).alias("words")).toLocalIterator()
-    learned, otherwise = learn_words([(row["toxic"], row["words"]) for row in rows], weight)
+    learned, otherwise = learn_words([(row["toxic"], list(map(sys.intern, row["words"]))) for row in rows], weight)
     scored = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity(F.col("text"), model, learned, otherwise).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
