@@ -71,10 +71,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         levels.append(reach.where("up is not null").select(F.col("id").alias("node"), F.col("up").alias("next")))
         far = reach.select(F.col("id").alias("up"), F.col("up").alias("up_2"), F.col("root").alias("root_2"),
                            F.col("n").alias("n_2"), F.col("total").alias("total_2"))
-        reach = settle(reach.join(far, "up", "left").select(
-            "id", F.col("up_2").alias("up"), F.coalesce("root_2", "root").alias("root"),
-            (F.col("n") + F.coalesce("n_2", F.lit(0))).alias("n"),
-            (F.col("total") + F.coalesce("total_2", F.lit(0.0))).alias("total")))
+        # Only messages that have not reached their first one yet go on; one long thread costs the others nothing.
+        further = reach.where("up is not null").join(far, "up").select(
+            "id", F.col("up_2").alias("up"), F.col("root_2").alias("root"),
+            (F.col("n") + F.col("n_2")).alias("n"), (F.col("total") + F.col("total_2")).alias("total"))
+        reach = settle(reach.where("up is null").select(*further.columns).unionByName(further))
 
     rank = F.row_number().over(Window.partitionBy("root").orderBy(F.desc(F.col("total") / F.col("n")), "id"))
     chosen = (reach.where("up is null").join(leaves, "id").withColumn("rank", rank).where(F.col("rank") <= branches)
