@@ -230,7 +230,7 @@ def deep_relaxation_level(spark: SparkSession, data_dir: str, max_level: int = 6
     left = settle(spread_requests(sigs, key).withColumn("_longest", F.coalesce(F.array_max(lengths), F.lit(0))))
     found = []
     for level in range(max_level + 1):
-        rows = level_rows(left.where(F.col("_longest") > level), key, F.array(F.lit(level)))
+        rows = level_rows(spread_requests(left.where(F.col("_longest") > level), key), key, F.array(F.lit(level)))
         hits = settle(join_rules(rows, rules).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")))
         every = left.where((F.col("_longest") == level) & (F.lit(edition) > 0)).select(*key, F.lit(edition).cast("bigint").alias("_n"))
         found.append(hits.unionByName(every).withColumn("_level", F.lit(level)))
