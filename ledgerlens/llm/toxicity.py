@@ -46,6 +46,10 @@ LOOKALIKES = {
 }
 #: Log-probability of a swap, and of a character that stands for nothing.
 SWAPPED, DROPPED = -1.0, -2.0
+#: What a space between single letters may be: nothing, or the end of a word.
+GAP = [("", 0.0), (" ", 0.0)]
+#: Marks around a word that are no part of it. An exclamation mark before a word may be a letter.
+BEFORE, AFTER = ".,;:?\"'()[]{}<>#%&*|/\\-_~", ".,;:?!\"'()[]{}<>#%&*|/\\-_~"
 
 LETTERS = 27  # a to z, and 0 for anything else
 _CODES = np.zeros(0x250, dtype=np.int32)
@@ -96,6 +100,17 @@ def letter_model(counts: np.ndarray, weight: float = 5.0) -> np.ndarray:
     return np.log(model).reshape(-1).astype(np.float32)
 
 
+def bare(word: str) -> str:
+    """``word`` in lower case, without marks around it."""
+    return _DECORATION.sub("", word.lower()).lstrip(BEFORE).rstrip(AFTER)
+
+
+def single_letter(word: str) -> str | None:
+    """The one character of ``word`` that may be a letter, nothing for mere marks, or None for longer words."""
+    letter = word if word in LOOKALIKES else bare(word)
+    return letter if not letter or len(letter) == 1 and (letter.isalnum() or letter in LOOKALIKES) else None
+
+
 class Decoder:
     """Restores disguised words under a character model."""
 
@@ -116,11 +131,15 @@ class Decoder:
                 steps.append([*swaps, ("", DROPPED if swaps else 0.0)])
         return steps
 
-    def decode(self, word: str) -> str:
-        """The likeliest letters behind ``word``."""
-        paths = {0: (0.0, "")}  # by the last three letters: the best way to get there
-        for options in self.lattice(word):
-            ahead: dict[int, tuple[float, str]] = {}
+    def decode(self, word: str, spaced: bool = False) -> str:
+        """The likeliest letters behind ``word``, or the likeliest words if its letters were set apart."""
+        steps = self.lattice(word)
+        if spaced:
+            steps = [step for options in steps for step in (GAP, options)][1:]
+        # By the last three letters: the best way to get there, as the last letter and the way before it.
+        paths: dict[int, tuple[float, tuple]] = {0: (0.0, ())}
+        for options in steps:
+            ahead: dict[int, tuple[float, tuple]] = {}
             for last, (score, so_far) in paths.items():
                 for letter, cost in options:
                     state, total = last, score + cost
@@ -129,33 +148,52 @@ class Decoder:
                         run = last * LETTERS + (int(_CODES[point]) if point < len(_CODES) else 0)
                         state, total = run % LETTERS**3, total + float(self.model[run])
                     if state not in ahead or total > ahead[state][0]:
-                        ahead[state] = total, so_far + letter
+                        ahead[state] = total, (letter, so_far) if letter else so_far
             paths = ahead
-        ends = ((score + float(self.model[last * LETTERS]), text) for last, (score, text) in paths.items())
-        return max(ends)[1]
+        way = max(((score + float(self.model[last * LETTERS]), way) for last, (score, way) in paths.items()), key=lambda end: end[0])[1]
+        letters = []
+        while way:
+            letter, way = way
+            letters.append(letter)
+        return "".join(reversed(letters))
 
     def restore(self, word: str) -> str:
         """``word`` in lower case, without marks around it, and undisguised if it is disguised."""
-        word = _DECORATION.sub("", word.lower()).lstrip(".,;:?\"'()[]{}<>#%&*|/\\-_~").rstrip(".,;:?!\"'()[]{}<>#%&*|/\\-_~")
+        word = bare(word)
         if word.isalpha() and not _DISGUISED.search(word):
             return word
         letters = sum(c.isalpha() for c in word)
         if 3 * letters < len(word) or not _DISGUISED.search(word):
             return word
-        if word not in self.known:
+        return self.remembered(word)
+
+    def remembered(self, word: str, spaced: bool = False) -> str:
+        """What ``decode`` returns, kept for the next time."""
+        key = f" {word}" if spaced else word
+        if key not in self.known:
             if len(self.known) > 100_000:
                 self.known.clear()
-            self.known[word] = self.decode(word)
-        return self.known[word]
+            self.known[key] = self.decode(word, spaced)
+        return self.known[key]
+
+    def spaced_words(self, words: Words) -> set[tuple[int, str]]:
+        """The different words of each text that were written with spaces between their letters, as (text, word)."""
+        return {(text, word) for text, run in set(spaced_runs(words)) for word in self.remembered(run, spaced=True).split()}
 
 
-def spaced_words(words: Words) -> list[tuple[int, str]]:
-    """Words written with a space after each letter, as (text, word): runs of four or more single letters."""
-    single = np.asarray(pc.fill_null(pc.match_substring_regex(words.vocabulary, r"^[\pL0-9@$!]$"), False))[words.codes]
-    text = words.texts()
-    edges = np.flatnonzero(np.concatenate(([True], (single[1:] != single[:-1]) | (text[1:] != text[:-1]), [True]))) if len(single) else []
-    return [(int(text[a]), "".join(words.vocabulary.take(pa.array(words.codes[a:b])).to_pylist()))
-            for a, b in pairwise(edges) if single[a] and b - a >= 4]
+def spaced_runs(words: Words) -> list[tuple[int, str]]:
+    """Three or more characters in a row that stand alone and may be letters, as (text, characters).
+
+    Marks around a character don't count, and neither do marks that stand between two of them.
+    """
+    few = pc.fill_null(pc.invert(pc.match_substring_regex(words.vocabulary, r"[\pL\pN].*[\pL\pN]")), False)
+    single = {c: letter for c in np.flatnonzero(few).tolist() if (letter := single_letter(words.vocabulary[c].as_py())) is not None}
+    alone = np.zeros(len(words.vocabulary) + 1, dtype=bool)
+    alone[list(single)] = True
+    alone, text = alone[words.codes], words.texts()
+    edges = np.flatnonzero(np.concatenate(([True], (alone[1:] != alone[:-1]) | (text[1:] != text[:-1]), [True]))) if len(alone) else []
+    runs = ((int(text[a]), "".join(single[c] for c in words.codes[a:b].tolist())) for a, b in pairwise(edges) if alone[a] and b - a >= 3)
+    return [(row, run) for row, run in runs if len(run) >= 3]
 
 
 # --- Learned words --------------------------------------------------------------------------
@@ -232,8 +270,8 @@ def restored_words(text: Column, model: np.ndarray) -> Column:
                 words = split_words(texts)
                 plain = [decoder.restore(w) for w in words.vocabulary.to_pylist()]
                 rows = [{plain[c] for c in np.unique(words.codes[a:b])} for a, b in pairwise(words.starts)]
-                for row, word in spaced_words(words):
-                    rows[row].add(decoder.restore(word))
+                for row, word in decoder.spaced_words(words):
+                    rows[row].add(word)
                 found += [sorted(row) for row in rows]
             yield pa.array(found, type=pa.list_(pa.string()))
 
@@ -247,18 +285,18 @@ def toxicity(text: Column, model: np.ndarray, learned: dict[str, float], otherwi
         decoder = Decoder(model)
 
         def chance(word: str) -> float:
-            return max((learned[f] for f in features(decoder.restore(word)) if f in learned), default=0.0)
+            return max((learned[f] for f in features(word) if f in learned), default=0.0)
 
         for batch in batches:
             scores = [np.zeros(0)]
             for texts in text_slices(batch):
                 words = split_words(texts)
-                toxic = np.fromiter(map(chance, words.vocabulary.to_pylist()), dtype=np.float64, count=len(words.vocabulary))
+                toxic = np.fromiter((chance(decoder.restore(w)) for w in words.vocabulary.to_pylist()), dtype=np.float64, count=len(words.vocabulary))
                 at = np.flatnonzero(toxic[words.codes]) if len(words.codes) else np.zeros(0, dtype=np.int64)
                 pairs = np.unique(words.texts()[at] * len(toxic) + words.codes[at])
                 clean = np.zeros(len(texts))
                 np.add.at(clean, pairs // max(1, len(toxic)), np.log1p(-toxic[pairs % max(1, len(toxic))]))
-                for row, word in spaced_words(words):
+                for row, word in sorted(decoder.spaced_words(words)):
                     clean[row] += np.log1p(-chance(word))
                 scores.append(np.where(clean < 0, np.maximum(1 - np.exp(clean), otherwise), otherwise))
             yield pa.array(np.concatenate(scores))

@@ -1,9 +1,11 @@
 """Undisguised words, learned word lists, and accuracy on held-out documents."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerlens.llm.toxicity import LETTERS, Decoder, count_letters, learn_words, letter_model, score_documents, toxicity_report
+from ledgerlens.llm.words import split_words
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +30,17 @@ def test_disguises_are_undone(model):
         assert decoder.restore(word) == word.strip("*")
 
 
+def test_words_with_spaces_between_their_letters(spark):
+    # Insults, made up for the test.
+    plain = "you are such a moron and you idiot are a clown with a bad end to it "
+    decoder = Decoder(letter_model(count_letters(spark.createDataFrame([(plain * 20,)], "text string"))))
+    spaced = {"you i d i o t!": {"idiot"}, "such a m o r o n": {"a", "moron"}, "y o u i d i o t": {"you", "idiot"}, "(b a d)": {"bad"},
+              "i d * o t": {"idiot"}, "i - d - i - o - t": {"idiot"}, "c l 0 w n, a": {"clown", "a"}, "a b": set(), "- - - -": set(), "": set()}
+    texts = split_words(pa.array([*spaced, None]))
+    found = decoder.spaced_words(texts)
+    assert [{word for row, word in found if row == i} for i in range(len(spaced) + 1)] == [*spaced.values(), set()]
+
+
 def test_companions_of_toxic_words_are_not_learned():
     texts = [(1, ["idiot", "alpha", "beta"])] * 5 + [(1, ["idiot", "gamma"])] * 3 + [(1, ["omega"])] + [(0, ["delta", "gamma"])] * 20
     learned, otherwise = learn_words(texts)
