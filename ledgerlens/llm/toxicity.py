@@ -44,8 +44,13 @@ LOOKALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "+": "t", "|": "il", "€": "e", "*": "aeiou",
 }
-#: Log-probability of a swap, and of a character that stands for nothing.
-SWAPPED, DROPPED = -1.0, -2.0
+#: Log-probability of a swap, and of a look-alike or digit that stands for nothing. The second is low, or else
+#: rare letters would be left out of words that consist of look-alikes.
+SWAPPED, DROPPED = -1.0, -9.0
+#: Log-probability that a word with digits is a number or a code and no disguised word, before its characters
+#: are looked at, and of each character then: one of ten digits, or one of 36 letters and digits.
+NUMBER, DIGIT = 3.0, -math.log(10)
+CODE, SIGN = -12.0, -math.log(36)
 #: What a space between single letters may be: nothing, or the end of a word.
 GAP = [("", 0.0), (" ", 0.0)]
 #: Marks around a word that are no part of it. An exclamation mark before a word may be a letter.
@@ -58,6 +63,8 @@ for _point in range(0x250):
     _CODES[_point] = ord(_letter) - 96 if "a" <= _letter <= "z" else 0
 
 _DECORATION = re.compile(r"([^\w\s])\1{2,}")
+_DIGIT = re.compile(r"\d")
+_NUMBER = re.compile(r"[$€+]?\d+(?:[^\w$@!|]\d+)*[$€+]?")
 _DISGUISED = re.compile(r"[^\W\d_].*[\d\W_].*[^\W_]|[\d@$!+|*].*[^\W\d_]|[^\W\d_].*[\d@$+|]|([^\W\d_])\1\1", re.DOTALL)
 
 
@@ -111,6 +118,15 @@ def single_letter(word: str) -> str | None:
     return letter if not letter or len(letter) == 1 and (letter.isalnum() or letter in LOOKALIKES) else None
 
 
+def as_written(word: str) -> float:
+    """Log-probability of ``word`` as a number or a code; one without digits is neither."""
+    if not any(c.isdigit() for c in word):
+        return -math.inf
+    if _NUMBER.fullmatch(word):
+        return NUMBER + DIGIT * sum(c.isdigit() for c in word)
+    return CODE + SIGN * sum(c.isalnum() or c in LOOKALIKES for c in word)
+
+
 class Decoder:
     """Restores disguised words under a character model."""
 
@@ -128,11 +144,14 @@ class Decoder:
                 steps.append([("", 0.0)] if drawn_out else [(char, 0.0), ("", 0.0)] if repeats else [(char, 0.0)])
             else:
                 swaps = [(letter, SWAPPED) for letter in LOOKALIKES.get(char, "")]
-                steps.append([*swaps, ("", DROPPED if swaps else 0.0)])
+                steps.append([*swaps, ("", DROPPED if swaps or char.isdigit() else 0.0)])
         return steps
 
     def decode(self, word: str, spaced: bool = False) -> str:
-        """The likeliest letters behind ``word``, or the likeliest words if its letters were set apart."""
+        """The likeliest letters behind ``word``, or the likeliest words if its letters were set apart.
+
+        A word with digits is returned as it is if it is more likely a number or a code.
+        """
         steps = self.lattice(word)
         if spaced:
             steps = [step for options in steps for step in (GAP, options)][1:]
@@ -150,7 +169,9 @@ class Decoder:
                     if state not in ahead or total > ahead[state][0]:
                         ahead[state] = total, (letter, so_far) if letter else so_far
             paths = ahead
-        way = max(((score + float(self.model[last * LETTERS]), way) for last, (score, way) in paths.items()), key=lambda end: end[0])[1]
+        best, way = max(((score + float(self.model[last * LETTERS]), way) for last, (score, way) in paths.items()), key=lambda end: end[0])
+        if best < as_written(word):
+            return word
         letters = []
         while way:
             letter, way = way
@@ -160,13 +181,19 @@ class Decoder:
     def restore(self, word: str) -> str:
         """``word`` in lower case, without marks around it, and undisguised if it is disguised."""
         word = bare(word)
-        if word.isalpha() and not _DISGUISED.search(word):
-            return word
-        letters = sum(c.isalpha() for c in word)
-        if 3 * letters < len(word) or not _DISGUISED.search(word):
+        if LOOKALIKES.keys().isdisjoint(word) and not _DISGUISED.search(word):
             return word
         return self.remembered(word)
 
+    def readings(self, word: str) -> list[str]:
+        """``word`` restored, and also without a number before or after it, whose digits may be no letters."""
+        found = [self.restore(word)]
+        if not word.isalpha() and _DIGIT.search(word):
+            rest = bare(word).strip("0123456789")
+            if len(rest) > 2:
+                found.append(self.restore(rest))
+        return found
+
     def remembered(self, word: str, spaced: bool = False) -> str:
         """What ``decode`` returns, kept for the next time."""
         key = f" {word}" if spaced else word
@@ -193,7 +220,7 @@ def spaced_runs(words: Words) -> list[tuple[int, str]]:
     alone, text = alone[words.codes], words.texts()
     edges = np.flatnonzero(np.concatenate(([True], (alone[1:] != alone[:-1]) | (text[1:] != text[:-1]), [True]))) if len(alone) else []
     runs = ((int(text[a]), "".join(single[c] for c in words.codes[a:b].tolist())) for a, b in pairwise(edges) if alone[a] and b - a >= 3)
-    return [(row, run) for row, run in runs if len(run) >= 3]
+    return [(row, run) for row, run in ((row, bare(run)) for row, run in runs) if len(run) >= 3]
 
 
 # --- Learned words --------------------------------------------------------------------------
@@ -268,8 +295,8 @@ def restored_words(text: Column, model: np.ndarray) -> Column:
             found: list[list[str]] = []
             for texts in text_slices(batch):
                 words = split_words(texts)
-                plain = [decoder.restore(w) for w in words.vocabulary.to_pylist()]
-                rows = [{plain[c] for c in np.unique(words.codes[a:b])} for a, b in pairwise(words.starts)]
+                plain = [decoder.readings(w) for w in words.vocabulary.to_pylist()]
+                rows = [set().union(*(plain[c] for c in np.unique(words.codes[a:b]))) for a, b in pairwise(words.starts)]
                 for row, word in decoder.spaced_words(words):
                     rows[row].add(word)
                 found += [sorted(row) for row in rows]
@@ -291,7 +318,7 @@ def toxicity(text: Column, model: np.ndarray, learned: dict[str, float], otherwi
             scores = [np.zeros(0)]
             for texts in text_slices(batch):
                 words = split_words(texts)
-                toxic = np.fromiter((chance(decoder.restore(w)) for w in words.vocabulary.to_pylist()), dtype=np.float64, count=len(words.vocabulary))
+                toxic = np.fromiter((max(map(chance, decoder.readings(w))) for w in words.vocabulary.to_pylist()), dtype=np.float64, count=len(words.vocabulary))
                 at = np.flatnonzero(toxic[words.codes]) if len(words.codes) else np.zeros(0, dtype=np.int64)
                 pairs = np.unique(words.texts()[at] * len(toxic) + words.codes[at])
                 clean = np.zeros(len(texts))

@@ -30,6 +30,17 @@ def test_disguises_are_undone(model):
         assert decoder.restore(word) == word.strip("*")
 
 
+def test_words_of_mostly_lookalikes(spark):
+    # Insults, made up for the test, and disguised by hand.
+    plain = "the idiot and the asshole said that they hate what is stupid as trash in the end "
+    decoder = Decoder(letter_model(count_letters(spark.createDataFrame([(plain * 20,)], "text string"))))
+    disguised = {"4$$h0l3": "asshole", "1d107": "idiot", "h473": "hate", "57up1d": "stupid", "7r45h!": "trash"}
+    assert {word: decoder.restore(word) for word in disguised} == disguised
+    for word in ("455", "2024", "12.5", "555-7713", "169.122.221.182", "9233a8ecf7c5b09fe594"):
+        assert decoder.restore(word) == word
+    assert "idiot" in decoder.readings("idiot99") and "idiot" in decoder.readings("(1d10t2024)")
+
+
 def test_words_with_spaces_between_their_letters(spark):
     # Insults, made up for the test.
     plain = "you are such a moron and you idiot are a clown with a bad end to it "
