@@ -87,10 +87,10 @@ class Finder:
                 budget = size // CHARS_PER_EDIT
                 start = max(0, last + 1 - end - budget)
                 stop = last + 1 - end + size + budget
-                if spans[number] and start <= spans[number][-1][1]:
-                    spans[number][-1][1] = max(stop, spans[number][-1][1])
-                else:
-                    spans[number].append([start, stop])
+                while spans[number] and start <= spans[number][-1][1]:  # a repeated piece may begin before the last window
+                    first, final = spans[number].pop()
+                    start, stop = min(start, first), max(stop, final)
+                spans[number].append([start, stop])
         for number, parts in spans.items():
             item = self.items[number][1]
             budget = len(item) // CHARS_PER_EDIT

@@ -35,6 +35,14 @@ def test_every_passage_within_the_budget_is_found():
         assert finder.find(text) == ([{"item_id": 5, "edits": edits}] if edits <= len(item) // 20 else [])
 
 
+def test_repetitive_items_edited_at_their_beginning():
+    again, other, end = "abcdefghijklmno", "pqrstuvwxyz0123", "456789zyxwvutsr"
+    item = again + other + again + end
+    passage = again.replace("h", "#") + other.replace("w", "#") + again + end
+    for before in ("", "some words that come before it ", f"{again} and {end} " * 3):
+        assert Finder([(5, item)]).find(f"{before}{passage} and after") == [{"item_id": 5, "edits": 2}]
+
+
 def test_odd_rows_and_columns(spark, odd_documents, no_documents):
     prose = " ".join(f"word{i}" for i in range(3, 30))
     items = [(1, prose.upper()), (1, prose.upper()), (2, None), (3, " "), (4, "ONE"), (None, prose.replace(" ", "\n"))]
