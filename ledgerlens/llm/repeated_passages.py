@@ -29,7 +29,7 @@ from ledgerlens.llm.words import mixed, text_slices
 
 MIN_BYTES = 200
 #: Starts of passages that are looked at together.
-CHUNK = 1 << 18
+CHUNK = 1 << 16
 #: Text of pieces that one transform holds. Anchors with more than that are counted string by string.
 BLOCK_BYTES = 2 << 20
 #: Never part of a UTF-8 text.
@@ -159,15 +159,16 @@ def long_prefixes(data: np.ndarray, length: int) -> np.ndarray:
     apart = ~single
     apart[by_byte[first]] = False
     ahead = np.flatnonzero(apart).astype(np.int32)
-    edges = np.unique(np.concatenate((earlier[ahead], ahead)))
-    section = np.searchsorted(edges, np.arange(n, dtype=np.int32)).astype(np.int32)
+    edge = np.zeros(n, dtype=bool)
+    edge[earlier[ahead]] = edge[ahead] = True
+    section = np.cumsum(edge, dtype=np.int32) - edge
     low, high, leads = section[earlier[ahead]], section[ahead], target[ahead]
     for _ in range(1, length):
         if not len(borders):
             break
         reached = target[borders[single[borders]]]
         if len(leads):
-            passed = np.cumsum(np.bincount(section[borders], minlength=len(edges) + 1), dtype=np.int32)
+            passed = np.cumsum(np.bincount(section[borders], minlength=section[-1] + 2), dtype=np.int32)
             hit = passed[high] > passed[low]
             reached = np.concatenate((reached, leads[hit]))
             low, high, leads = low[~hit], high[~hit], leads[~hit]
