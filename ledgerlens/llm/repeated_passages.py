@@ -395,8 +395,9 @@ def remove_repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -
 
     pieces = _at_files(texts.select(*place, "text_id"), _pieces_of(min_bytes),
                        "text_id long, start long, passages int, anchor long, piece long")
-    met = (pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("piece").alias("a"), F.max("piece").alias("b"))
-           .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("alike")))
+    # Settled, so that the join reads both sides from a shuffle and can split a very common anchor.
+    met = settle(pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("piece").alias("a"), F.max("piece").alias("b"))
+                 .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("alike")))
     again = settle(pieces.join(met, "anchor"))
 
     # One place of each piece that has to be compared; anchors with very many of them are counted instead.
