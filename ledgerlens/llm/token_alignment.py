@@ -15,8 +15,9 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,14 @@ FIRST_VOCABULARY = "byte_bpe_50k.json"
 SECOND_VOCABULARY = "piece_bpe_32k.model"
 #: Texts of one segment at most, so that a text's row has 16 bits.
 SEGMENT_ROWS = 1 << 16
+#: Texts that are encoded together, in bytes.
+ENCODED_BYTES = 1 << 20
 #: Bits for a token id in the key of a pair.
 ID_BITS = 22
 
 #: How byte-level vocabularies split a text into words before they join bytes.
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_BLANKS = re.compile(r"\s{1000}")
 
 
 # --- Tokenizers -----------------------------------------------------------------------------
@@ -61,8 +65,23 @@ class ByteTokens:
             self.strings[i] = token
         self.encoding = tiktoken.Encoding("bytes", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return [self.encoding.encode_ordinary(" " + text) for text in texts]
+        self.lengths = np.array([len(s) for s in self.strings])
+        self.definition = definition
+
+    def encode(self, text: str) -> list[int]:
+        """The ids of a space and the text."""
+        if _BLANKS.search(text):
+            return self._plain.encode(" " + text, add_special_tokens=False).ids
+        return self.encoding.encode_ordinary(" " + text)
+
+    @cached_property
+    def _plain(self):
+        """The slower tokenizer itself, for texts with more white space in a row than the fast one can take."""
+        from tokenizers import Tokenizer
+
+        plain = Tokenizer.from_str(self.definition)
+        plain.encode_special_tokens = True
+        return plain
 
 
 class PieceTokens:
@@ -76,8 +95,10 @@ class PieceTokens:
         self.strings = [bytes([int(name[3:5], 16)]) if self.model.is_byte(i) else name.replace("▁", " ").encode()
                         for i, name in enumerate(names)]
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        return self.model.encode(texts, num_threads=1)
+        self.lengths = np.array([len(s) for s in self.strings])
+
+    def encode(self, text: str) -> list[int]:
+        return self.model.encode(text)
 
 
 @lru_cache(maxsize=1)
@@ -172,40 +193,50 @@ def _rows(n: int, **columns) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[f.name], type=f.type) if f.name in columns else pa.nulls(n, f.type) for f in _SCHEMA], schema=_SCHEMA)
 
 
-def _align(first: str, second: bytes):
-    def segment(number: int, doc_ids: pa.Array, texts: list[str | None]) -> Iterator[pa.RecordBatch]:
-        one, two = _tokenizers(first, second)
-        some = [i for i, text in enumerate(texts) if text]
-        held = [texts[i] for i in some]
-        ids = [], []
-        rows = []
-        for i, text, a, b in zip(some, held, one.encode(held), two.encode(held), strict=True):
-            whole = b" " + text.encode()
+def _aligned(texts: list[str | None], one: ByteTokens, two: PieceTokens) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray]:
+    """The numbers of tokens and groups of each text, digests of the groups, and (pair, text) for each link."""
+    kept, tokens = [], ([], [])
+    for i, text in enumerate(texts):
+        if text:
+            a, b, whole = one.encode(text), two.encode(text), b" " + text.encode()
             if b"".join([one.strings[t] for t in a]) == whole and b"".join([two.strings[t] for t in b]) == whole:
-                rows.append(i)
-                ids[0].append(np.array(a, dtype=np.int64))
-                ids[1].append(np.array(b, dtype=np.int64))
-        n_a, n_b, n_groups = (np.zeros(len(texts), dtype=np.int64) for _ in range(3))
-        digests = [""] * len(texts)
-        if rows:
-            n_a[rows], n_b[rows] = [len(x) for x in ids[0]], [len(x) for x in ids[1]]
-            a, b = np.concatenate(ids[0]), np.concatenate(ids[1])
-            ends = [np.cumsum(np.array([len(s) for s in t.strings])[x]) for t, x in ((one, a), (two, b))]
-            common = []
-            for own, other in (ends, ends[::-1]):
-                reached = np.zeros(own[-1] + 1, dtype=bool)
-                reached[other] = True
-                common.append(reached[own])
-            row = np.repeat(np.arange(len(texts)), n_b)[common[1]]
-            n_groups = np.bincount(row, minlength=len(texts))
-            written = written_groups(a, b, *common, n_a[rows], n_b[rows])
-            for i, text in zip(rows, written, strict=True):
-                digests[i] = hashlib.sha256(text).hexdigest()
-            found = postings((a[common[0]] << ID_BITS) | b[common[1]], row)
-            n = len(found["pair"])
-            yield _rows(n, segment=np.full(n, number), **found)
-        n = len(texts)
-        yield _rows(n, segment=np.full(n, number), row=np.arange(n), doc_id=doc_ids, n_a=n_a, n_b=n_b, n_groups=n_groups, groups_sha256=digests)
+                kept.append(i)
+                tokens[0].append(np.array(a, dtype=np.int64))
+                tokens[1].append(np.array(b, dtype=np.int64))
+    numbers, digests = np.zeros((3, len(texts)), dtype=np.int64), [""] * len(texts)
+    if not kept:
+        return numbers, digests, np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    numbers[0][kept], numbers[1][kept] = ([len(x) for x in ids] for ids in tokens)
+    a, b = (np.concatenate(ids) for ids in tokens)
+    ends = np.cumsum(one.lengths[a]), np.cumsum(two.lengths[b])
+    common = []
+    for own, other in (ends, ends[::-1]):
+        reached = np.zeros(own[-1] + 1, dtype=bool)
+        reached[other] = True
+        common.append(reached[own])
+    row = np.repeat(np.arange(len(texts)), numbers[1])[common[1]]
+    numbers[2] = np.bincount(row, minlength=len(texts))
+    for i, text in zip(kept, written_groups(a, b, *common, numbers[0][kept], numbers[1][kept]), strict=True):
+        digests[i] = hashlib.sha256(text).hexdigest()
+    return numbers, digests, (a[common[0]] << ID_BITS) | b[common[1]], row
+
+
+def _align(first: str, second: bytes):
+    """(doc_id, text) to rows for texts and postings. Texts are encoded in small slices; a segment's links are indexed together."""
+
+    def segment(number: int, doc_ids: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        pairs, rows, at = [], [], 0
+        for part in text_slices(texts, ENCODED_BYTES):
+            (n_a, n_b, n_groups), digests, pair, row = _aligned(part.to_pylist(), *_tokenizers(first, second))
+            n = len(part)
+            yield _rows(n, segment=np.full(n, number), row=np.arange(at, at + n), doc_id=doc_ids.slice(at, n), n_a=n_a, n_b=n_b,
+                        n_groups=n_groups, groups_sha256=digests)
+            pairs.append(pair)
+            rows.append(row + at)
+            at += n
+        if any(map(len, pairs)):
+            found = postings(np.concatenate(pairs), np.concatenate(rows))
+            yield _rows(len(found["pair"]), segment=np.full(len(found["pair"]), number), **found)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -213,7 +244,7 @@ def _align(first: str, second: bytes):
             at = 0
             for texts in text_slices(batch.column(1)):
                 for begin in range(0, len(texts), SEGMENT_ROWS):
-                    part = texts.slice(begin, SEGMENT_ROWS).to_pylist()
+                    part = texts.slice(begin, SEGMENT_ROWS)
                     yield from segment(number, batch.column(0).slice(at, len(part)), part)
                     at, number = at + len(part), number + 1
 

@@ -76,7 +76,7 @@ def test_alignment_equals_a_plain_walk(spark, vocabularies):
     rng = random.Random(2)
     parts = ["the", " ", "  ", "\n", "\t", "über", "日本", "𝒳", "▁", "<s>", "</s>", "<0x41>", "<|endoftext|>", "don't", "1234", "é", "\x00", "...", "ﬁ", "a" * 50]
     texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(60))) for _ in range(150)]
-    texts += [t.replace("▁", "") for t in texts] + [None, "", " ", "the " * 3000, "the"]
+    texts += [t.replace("▁", "") for t in texts] + [None, "", " ", "the " * 3000, "the", "a" + " " * 200_000 + "b", "\n" * 1500]
     documents = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "doc_id long, text string, pair string").repartition(3)
     rows, pairs = _expected(texts)
     assert [tuple(r)[1:] for r in sorted(align_tokens(documents, *vocabularies).collect())] == rows
