@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import components
-from ledgerlens.llm.tables import read_table, settle
+from ledgerlens.llm.tables import free_name, read_table, settle
 from ledgerlens.llm.words import mixed, split_words, text_slices
 
 SHINGLE_WORDS = 5
@@ -83,12 +83,12 @@ def _matrix(column: pa.Array, dtype: type, width: int) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to (doc_id, digest_1, digest_2, signature); texts without words are left out."""
+    """(doc_id, text_key, text) to (doc_id, text_key, digest_1, digest_2, signature); texts without words are left out."""
     odd = mixed(np.arange(1, HASHES + 1)).astype(np.uint32) | np.uint32(1)
     for batch in batches:
         at = 0
-        for texts in text_slices(batch.column(1)):
-            ids = batch.column(0).slice(at, len(texts))
+        for texts in text_slices(batch.column(2)):
+            ids, keys = (batch.column(c).slice(at, len(texts)) for c in (0, 1))
             at += len(texts)
             sets, starts = shingle_sets(texts)
             some = np.flatnonzero(np.diff(starts))
@@ -103,8 +103,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 turned *= odd[HASHES - 1 - k]
                 signature[:, k] = np.minimum.reduceat(turned, first)
             digests = [np.add.reduceat(mixed(sets ^ np.uint64(salt << 50)), first).astype(np.int64) for salt in (1, 2)]
-            yield pa.record_batch([ids.take(pa.array(some)), pa.array(digests[0]), pa.array(digests[1]), _fixed(signature)],
-                                  names=["doc_id", "digest_1", "digest_2", "signature"])
+            yield pa.record_batch([ids.take(pa.array(some)), keys.take(pa.array(some)), pa.array(digests[0]), pa.array(digests[1]), _fixed(signature)],
+                                  names=["doc_id", "text_key", "digest_1", "digest_2", "signature"])
 
 
 def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,15 +189,19 @@ def candidate_groups(texts: DataFrame) -> DataFrame:
     paths = settle(paths.join(met, "bucket_0"))
 
     small = paths.where(F.col("size") <= SMALL_BUCKET).select(F.col("bucket_0").alias("bucket"), "doc_id", "size")
+    # A bucket's name stands for the whole path to it, so large buckets are split by paths, each counted once.
+    split = paths.where(F.col("size") > SMALL_BUCKET)
+    last = f"bucket_{DEPTH - 1}"
+    ends = settle(split.groupBy(*(f"bucket_{k}" for k in range(1, DEPTH))).agg(F.count(F.lit(1)).alias("n")))
     deeper = F.posexplode(F.array(*(f"bucket_{k}" for k in range(1, DEPTH)))).alias("level", "bucket")
-    split = paths.where(F.col("size") > SMALL_BUCKET).select("doc_id", "bucket_0", deeper)
-    sizes = split.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    levels = ends.select(last, "n", deeper)
+    sizes = levels.groupBy("bucket").agg(F.sum("n").alias("size"))
     # The first bucket on the path that is small enough, or else the last one.
     rank = F.when(F.col("size") <= SMALL_BUCKET, F.col("level")).otherwise(2 * DEPTH - F.col("level"))
-    leaf = (split.join(sizes, "bucket").groupBy("doc_id", "bucket_0")
+    leaf = (levels.join(sizes, "bucket").groupBy(last)
             .agg(F.min(F.struct(rank.alias("rank"), "bucket", "size")).alias("leaf"))
-            .select("leaf.bucket", "doc_id", "leaf.size").where("size > 1"))
-    leaves = settle(small.unionByName(leaf))
+            .select(last, "leaf.bucket", "leaf.size").where("size > 1"))
+    leaves = settle(small.unionByName(split.select("doc_id", last).join(leaf, last).select("bucket", "doc_id", "size")))
 
     compared = (leaves.where(F.col("size") <= SMALL_BUCKET).join(texts.select("doc_id", "signature"), "doc_id")
                 .select("bucket", "doc_id", "signature").repartition("bucket").sortWithinPartitions("bucket")
@@ -258,54 +262,74 @@ def _link(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids, "links": (linked @ group["copies"].to_numpy()).astype(np.int64), "root": root})
 
 
-def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Link documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
+def _text_classes(texts: DataFrame) -> DataFrame:
+    """Each row of ``texts`` (``doc_id``, ``text_key``, ``text``) that has an id and words, with its class.
 
-    Returns a row for each row of ``documents``: ``doc_id``, ``class_id`` (the smallest id
-    among the documents that links connect it with) and ``n_links`` (the documents it is linked
-    to, copies included). Null and blank texts are linked to nothing. Rows with the same id and
-    the same words count as copies of each other. A null id takes no part in links and gets a
-    null class.
+    ``component`` names the class, ``class_id`` is the smallest id in it, and ``n_links`` counts the rows linked to.
     """
-    texts = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     named = texts.where("doc_id is not null")
-    signed = settle(named.mapInArrow(_sign, "doc_id long, digest_1 long, digest_2 long, signature binary"))
+    signed = settle(named.mapInArrow(_sign, "doc_id long, text_key long, digest_1 long, digest_2 long, signature binary"))
     digest = ["digest_1", "digest_2"]
-    distinct = settle(signed.groupBy(*digest).agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"),
-                                                  F.any_value("signature").alias("signature")))
+    distinct = settle(signed.groupBy(*digest).agg(F.min(F.struct("doc_id", "text_key")).alias("one"), F.count(F.lit(1)).alias("copies"),
+                                                  F.any_value("signature").alias("signature"))
+                      .withColumn("text_id", F.monotonically_increasing_id()))
 
-    groups = candidate_groups(distinct)
+    groups = candidate_groups(distinct.select(F.col("text_id").alias("doc_id"), "signature")).withColumnRenamed("doc_id", "text_id")
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = (groups.join(blocks, "component").join(distinct.select("doc_id", "copies"), "doc_id")
-               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
-    sets = (named.join(members, "doc_id").dropDuplicates(["doc_id"])
-            .select("doc_id", "component", "copies", "blocks", "block", "text")
+    members = (groups.join(blocks, "component").join(distinct.select("text_id", "one.*", "copies"), "text_id")
+               .withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")))
+    sets = (named.join(members, ["doc_id", "text_key"]).dropDuplicates(["text_id"])
+            .select(F.col("text_id").alias("doc_id"), "component", "copies", "blocks", "block", "text")
             .mapInArrow(_sets, "doc_id long, component long, copies long, blocks int, block int, shingles binary"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     linked = settle(sets.select("*", other)
                     .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
                     .groupBy("component", "low", "high").applyInPandas(_link, "doc_id long, links long, root long"))
 
-    links = linked.groupBy("doc_id").agg(F.sum("links").alias("links"))
-    classes = components(linked.select(F.col("doc_id").alias("a"), F.col("root").alias("b")))
-    found = (distinct.select(*digest, "doc_id", "copies").join(links, "doc_id", "left")
-             .join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-             .select(*digest, F.coalesce("component", "doc_id").alias("class_id"),
-                     (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    worded = signed.select("doc_id", *digest).join(found, digest).select("doc_id", "class_id", "n_links")
+    links = linked.groupBy(F.col("doc_id").alias("text_id")).agg(F.sum("links").alias("links"))
+    classes = components(linked.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "text_id")
+    found = settle(distinct.select(*digest, "text_id", F.col("one.doc_id").alias("least"), "copies")
+                   .join(links, "text_id", "left").join(classes, "text_id", "left")
+                   .select(*digest, "least", F.coalesce("component", "text_id").alias("component"),
+                           (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    names = found.groupBy("component").agg(F.min("least").alias("class_id"))
+    return signed.select("doc_id", "text_key", *digest).join(found.drop("least").join(names, "component"), digest).drop(*digest)
+
+
+def _keyed(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
+
+
+def similar_documents(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Link documents whose sets of five-word shingles have a Jaccard similarity of 0.8 or more.
+
+    Returns a row for each row of ``documents``: ``doc_id``, ``class_id`` (the smallest id
+    among the documents that links connect it with) and ``n_links`` (the documents it is linked
+    to, copies included). Null and blank texts are linked to nothing. Rows that share an id are
+    told apart by their texts. A null id takes no part in links and gets a null class. Texts of any
+    length are compared whole.
+    """
+    texts = _keyed(documents, doc_id, text)
     blank = texts.where(F.col("doc_id").isNull() | ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    return worded.unionByName(blank.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
+    return _text_classes(texts).select("doc_id", "class_id", "n_links").unionByName(
+        blank.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links")))
 
 
 def keep_one_of_each(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates.
 
-    Columns stay as they are. Of rows that share an id one is kept; rows without an id all stay.
+    Columns stay as they are. Rows without an id all stay. Documents that share an id but not a class all stay;
+    of rows with the same id and text one is kept.
     """
-    other = similar_documents(documents, doc_id, text).where("class_id <> doc_id").select(F.col("doc_id").alias("_dropped"))
-    named = documents.where(documents[doc_id].isNotNull())
-    kept = named.join(other, named[doc_id].cast("long") == other["_dropped"], "left_anti").dropDuplicates([doc_id])
-    return kept.unionByName(documents.where(documents[doc_id].isNull()))
+    key, row_id = free_name(documents, "_text_key"), free_name(documents, "_row_id")
+    rows = _text_classes(_keyed(documents, doc_id, text)).select("doc_id", "text_key", "component").distinct()
+    first = F.min(F.struct("doc_id", "text_key")).alias("first")
+    dropped = (rows.join(rows.groupBy("component").agg(first), "component")
+               .where(F.struct("doc_id", "text_key") != F.col("first"))
+               .select(F.col("doc_id").alias(row_id), F.col("text_key").alias(key)))
+    named = documents.where(F.col(doc_id).isNotNull()).withColumns({row_id: F.col(doc_id).cast("long"), key: F.xxhash64(text)})
+    kept = named.join(dropped, [row_id, key], "left_anti").dropDuplicates([row_id, key]).select(*documents.columns)
+    return kept.unionByName(documents.where(F.col(doc_id).isNull()))
 
 
 def similar_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:

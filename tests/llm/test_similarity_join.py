@@ -82,3 +82,11 @@ def test_odd_rows_and_columns(spark, odd_documents, no_documents):
     assert kept.columns == odd_documents.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4, 5, 6, 7, 8]
     assert similar_documents(no_documents).count() == 0 and keep_one_of_each(no_documents).count() == 0
+
+
+def test_documents_that_share_an_id_stay_apart(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(50)) for c in "abc"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (2, texts[2]), (3, texts[2] + " more"), (1, texts[0])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, keep_one_of_each(frame).collect())) == [(1, texts[0]), (1, texts[1]), (2, texts[2])]
+    assert sorted(r.n_links for r in similar_documents(frame).collect()) == [1] * 6
