@@ -24,7 +24,7 @@ from ..schema import (
     NO_MATCHES,
 )
 from .entries import normalize_accounts, with_signature
-from .matching import exact_pairs, rules_of, spread_requests, summarize_pairs, tiered_pairs, validity
+from .matching import summarize_pairs, tiered_pairs, validity
 
 SIG_KEY = ["fiscal_year", "categories", "debit_terms", "credit_terms"]
 
@@ -148,10 +148,6 @@ def line_pairs(
 ) -> DataFrame:
     """One row per (line, code) of the given tier; repeated lines give repeated pairs."""
     prepared = prepare_lines(lines, edition_year, categories)
-    if tier == "exact":  # needs no close levels
-        sigs = signatures_of(prepared)
-        pairs = exact_pairs(spread_requests(sigs.where(validity(sigs)), SIG_KEY), rules_of(catalog, with_text=False), SIG_KEY)
-    else:
-        pairs = signature_pairs(prepared, catalog, depth)[1].where(F.col("tier") == tier)
+    pairs = signature_pairs(prepared, catalog, 0 if tier == "exact" else depth)[1].where(F.col("tier") == tier)
     chosen = pairs.select(*SIG_KEY, "tc", "tc_pos", "level")
     return join_signature(prepared, chosen, "inner")

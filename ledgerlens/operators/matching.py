@@ -1,4 +1,4 @@
-"""The matching engine: requests (term sets) theta-joined to a broadcast catalog.
+"""The matching engine: requests (term sets) and the catalog codes they match.
 
 A *request* is one row holding the terms to match: a lookup typed by a user, or the distinct
 signature of many journal entries. Every request carries
@@ -11,7 +11,8 @@ signature of many journal entries. Every request carries
 
 The exact tier (level 0) uses the terms as given. The close tier drops the last 1..depth
 characters of every term together, one level per character, and keeps for each payload twin
-group the code with the smallest (level, tc_pos). The catalog side of every join is a broadcast of
+group the code with the smallest (level, tc_pos). Requests of plain terms are answered from the term
+index; those with patterns or keywords are theta-joined to the catalog. The catalog side of every join is a broadcast of
 a few hundred rows per edition, so the join is a broadcast hash join on ``fiscal_year`` with the
 account rule as its residual condition (a nested-loop join over the broadcast when the year is a
 constant). A catalog whose measured bytes exceed one broadcast is cut into blocks that every request
@@ -31,7 +32,9 @@ from pyspark.sql import functions as F
 from ..functions.accounts import shorten
 from ..functions.patterns import account_match, compiles, is_literal, keyword_match, term_is_valid
 from ..schema import CREDIT_CELLS, DEBIT_CELLS, PAYLOAD_COLUMNS, SLOT_TERMS
+from ..session import settle_if_shared
 from .catalog import budgetary_side, category_of, payload_complete, proprietary_side
+from .term_index import all_literal, literal_pairs
 
 # Text of the catalog that one broadcast may hold. Real catalogs take up a few megabytes.
 BROADCAST_BYTES = 64 << 20
@@ -192,14 +195,11 @@ def close_pairs(reqs: DataFrame, rules: Rules, key_cols: list[str], depth: int,
     return pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def tiered_pairs(
-    reqs: DataFrame, catalog: DataFrame, key_cols: list[str], depth: int, with_text: bool, n_terms: int = SLOT_TERMS
-) -> DataFrame:
-    """Exact pairs, plus close pairs for valid requests without any.
+def pattern_pairs(reqs: DataFrame, catalog: DataFrame, key_cols: list[str], depth: int, with_text: bool, n_terms: int = SLOT_TERMS) -> DataFrame:
+    """Tiered pairs of requests whose terms may be patterns, by a theta join.
 
-    ``reqs`` must hold one row per key. The pairs carry ``tier`` 'exact' or 'close'. Each tier joins
-    the catalog once: the codes found exactly travel with their request, and only requests that
-    have none are expanded to the close levels.
+    Each tier joins the catalog once: the codes found exactly travel with their request, and only
+    requests that have none are expanded to the close levels.
     """
     rules = rules_of(catalog, with_text)
     valid = spread_requests(reqs.where(validity(reqs)), key_cols)
@@ -214,10 +214,40 @@ def tiered_pairs(
     second = join_rules(level_rows(tried, key_cols, levels, n_terms, ("_exact",)), rules, "left", n_terms, also=~found)
     tier = F.when(found, F.lit("exact")).otherwise(F.lit("close"))
     pairs = second.select(*key_cols, tier.alias("tier"), F.inline(F.when(found, F.col("_exact")).otherwise(F.array(code))))
-    # Exact codes each form a group of their own: twins are dropped from close matches only.
+    return pairs.where(F.col("tc").isNotNull())
+
+
+def best_of_twins(pairs: DataFrame, key_cols: list[str]) -> DataFrame:
+    """Keep each exact code once, and of close payload twins only the code with the smallest (level, tc_pos)."""
     group = F.when(F.col("tier") == "close", F.col("c_twin")).otherwise(F.col("tc_pos"))
     w = Window.partitionBy(*key_cols, group).orderBy("level", "tc_pos")
-    return pairs.where(F.col("tc").isNotNull()).withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    return pairs.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+def split_requests(reqs: DataFrame, key_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Requests of plain terms, and those with a pattern among their terms.
+
+    The requests are computed once, where the session names a shared folder to keep them in.
+    """
+    rest = [c for c in reqs.columns if c not in key_cols]
+    once = reqs.groupBy(*key_cols).agg(*[F.any_value(c).alias(c) for c in rest], F.bool_and(all_literal()).alias("_literal"))
+    once = settle_if_shared(once)
+    return once.where("_literal").drop("_literal"), once.where("not _literal").drop("_literal")
+
+
+def tiered_pairs(
+    reqs: DataFrame, catalog: DataFrame, key_cols: list[str], depth: int, with_text: bool, n_terms: int = SLOT_TERMS
+) -> DataFrame:
+    """Exact pairs, plus close pairs for valid requests without any.
+
+    ``reqs`` must hold one row per key. The pairs carry ``tier`` 'exact' or 'close'. Without keywords,
+    requests of plain terms are answered from the term index; patterns need the theta join.
+    """
+    if with_text:
+        return best_of_twins(pattern_pairs(reqs, catalog, key_cols, depth, True, n_terms), key_cols)
+    plain, patterns = split_requests(reqs, key_cols)
+    indexed = literal_pairs(plain, prepare_catalog(catalog, False), key_cols, depth, CODE_FIELDS)
+    return best_of_twins(indexed, key_cols).unionByName(best_of_twins(pattern_pairs(patterns, catalog, key_cols, depth, False, n_terms), key_cols))
 
 
 def summarize_pairs(pairs: DataFrame, key_cols: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.accounts import all_cell_accounts, normalize_slot
 from ..functions.dates import month_start, utc_date
-from ..operators.analysis import literal_categories, prepare_lines, signatures_of
+from ..operators.analysis import SIG_KEY, literal_categories, prepare_lines, signatures_of
 from ..operators.catalog import newest_year
 from ..operators.entries import (
     classify_current,
@@ -22,9 +22,9 @@ from ..operators.entries import (
     with_offset_terms,
     with_signature,
 )
-from ..operators.matching import join_rules, level_rows, rules_of, spread_requests
+from ..operators.matching import join_rules, level_rows, prepare_catalog, rules_of, split_requests, spread_requests
+from ..operators.term_index import code_bitmaps, level_names, numbered
 from ..schema import CATEGORY_LETTERS, NO_MATCHES, SLOTS
-from ..session import settle
 from ..sources.tables import read_catalog, read_entry_lines, read_upload_batches
 
 LINE_ID = ["batch_id", "line_no", "loaded_at"]
@@ -216,30 +216,25 @@ def unknown_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deep_relaxation_level(spark: SparkSession, data_dir: str, max_level: int = 6) -> DataFrame:
     """Per signature: the fewest trailing characters to drop (0..max_level) before a code matches.
 
-    A signature is tested level by level and leaves after the first that matches. A level at which
-    all its terms are empty matches every code, so that level is answered by counting the edition.
+    Signatures of plain terms take all levels from one look-up in the term index; those with patterns
+    are theta-joined to the catalog.
     """
     catalog = read_catalog(spark, data_dir)
     year = newest_year(catalog)
     prepared = prepare_lines(read_entry_lines(spark, data_dir), F.lit(year), literal_categories(CATEGORY_LETTERS))
-    sigs = signatures_of(prepared)
-    key = ["fiscal_year", "categories", "debit_terms", "credit_terms"]
-    rules = rules_of(catalog, with_text=False)
-    edition = catalog.where((F.col("fiscal_year") == year) & F.substring("tc", 1, 1).isin(*CATEGORY_LETTERS)).count()
-    lengths = F.transform(F.concat("debit_terms", "credit_terms"), F.length)
-    left = settle(spread_requests(sigs, key).withColumn("_longest", F.coalesce(F.array_max(lengths), F.lit(0))))
-    found = []
-    for level in range(max_level + 1):
-        rows = level_rows(spread_requests(left.where(F.col("_longest") > level), key), key, F.array(F.lit(level)))
-        hits = settle(join_rules(rows, rules).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")))
-        every = left.where((F.col("_longest") == level) & (F.lit(edition) > 0)).select(*key, F.lit(edition).cast("bigint").alias("_n"))
-        found.append(hits.unionByName(every).withColumn("_level", F.lit(level)))
-        left = left.where(F.col("_longest") > level).join(hits, key, "left_anti")
-    best = reduce(DataFrame.unionByName, found)
+    plain, patterns = split_requests(signatures_of(prepared), SIG_KEY)
+    levels = range(max_level + 1)
+    words = code_bitmaps(plain, numbered(prepare_catalog(catalog, with_text=False)), SIG_KEY, max_level)
+    counts = words.groupBy(*SIG_KEY).agg(*[F.sum(F.bit_count(m)).alias(m) for m in level_names(max_level)])
+    first = F.coalesce(*[F.when(F.col(m) > 0, F.struct(F.lit(i).alias("_level"), F.col(m).alias("_n"))) for i, m in enumerate(level_names(max_level))])
+    rows = level_rows(spread_requests(patterns, SIG_KEY), SIG_KEY, F.array(*[F.lit(i) for i in levels]))
+    matched = join_rules(rows, rules_of(catalog, with_text=False)).groupBy(*SIG_KEY, F.col("level").alias("_level")).agg(F.count(F.lit(1)).alias("_n"))
+    best = counts.select(*SIG_KEY, first.alias("_best")).unionByName(
+        matched.groupBy(*SIG_KEY).agg(F.min(F.struct("_level", "_n")).alias("_best"))).select("debit_terms", "credit_terms", "_best.*")
     counts = prepared.groupBy(
         F.col("sig_debits").alias("debit_terms"), F.col("sig_credits").alias("credit_terms")
     ).agg(F.count(F.lit(1)).alias("n_lines"))
-    j = counts.join(best.select("debit_terms", "credit_terms", "_level", "_n"), ["debit_terms", "credit_terms"], "left")
+    j = counts.join(best, ["debit_terms", "credit_terms"], "left")
     return j.select(
         "debit_terms",
         "credit_terms",

@@ -57,3 +57,8 @@ def settle(df: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
+
+
+def settle_if_shared(df: DataFrame) -> DataFrame:
+    """Like ``settle`` where a shared folder is known; else ``df`` as it is, to be computed for each use."""
+    return settle(df) if checkpoint_dir(df.sparkSession) else df

@@ -14,12 +14,13 @@ def test_analysis_plan_is_jvm_only_and_broadcasts_catalog(spark, tiny_dir):
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastHashJoin" in plan
 
 
-def test_each_tier_joins_the_catalog_once_and_nothing_stays_cached(spark, tiny_dir):
+def test_the_catalog_is_joined_once_for_plain_terms_and_once_a_tier_for_patterns(spark, tiny_dir):
     out = analysis.analyze_entries(spark, tiny_dir)
     joins = [line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
-    assert sum("c_budgetary_debits" in line for line in joins) == 2
+    assert sum("c_budgetary_debits" in line for line in joins) == 3
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
     out.count()
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) == before
 
 
 def test_lookup_plan_has_no_cartesian_product(spark, tiny_dir):
