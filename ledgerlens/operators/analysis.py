@@ -22,6 +22,7 @@ from ..schema import (
     MISSING_BUDGETARY,
     MISSING_PROPRIETARY,
     NO_MATCHES,
+    SLOT_TERMS,
 )
 from .entries import normalize_accounts, with_signature
 from .matching import summarize_pairs, tiered_pairs, validity
@@ -61,19 +62,19 @@ def signatures_of(prepared: DataFrame) -> DataFrame:
     ).distinct().withColumn("kw", F.lit(None).cast("string"))
 
 
-def signature_pairs(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAULT_DEPTH):
+def signature_pairs(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAULT_DEPTH, n_terms: int | None = SLOT_TERMS):
     """(distinct signatures, tiered pairs per signature)."""
     sigs = signatures_of(prepared)
-    return sigs, tiered_pairs(sigs, catalog, SIG_KEY, depth, with_text=False)
+    return sigs, tiered_pairs(sigs, catalog, SIG_KEY, depth, with_text=False, n_terms=n_terms)
 
 
-def signature_results(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAULT_DEPTH) -> DataFrame:
+def signature_results(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAULT_DEPTH, n_terms: int | None = SLOT_TERMS) -> DataFrame:
     """Per signature that matched or is invalid: validity, ordered codes, tier, level and flags.
 
     Signatures that are valid but match nothing are absent, so the table only grows with the
     signatures that carry a result; lines that find no row are unmatched.
     """
-    sigs, pairs = signature_pairs(prepared, catalog, depth)
+    sigs, pairs = signature_pairs(prepared, catalog, depth, n_terms)
     summary = summarize_pairs(pairs, SIG_KEY).withColumn("valid", F.lit(True))
     invalid = sigs.where(~validity(sigs)).select(*SIG_KEY, F.lit(False).alias("valid"))
     return summary.unionByName(invalid, allowMissingColumns=True)

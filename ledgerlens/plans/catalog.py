@@ -130,6 +130,11 @@ def catalog_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_ops.merged_catalog(read_catalog(spark, data_dir), read_catalog_drops(spark, data_dir))
 
 
+def catalog_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every code with the time it was in force, so that past analyses can be traced."""
+    return drop_ops.revision_history(read_catalog(spark, data_dir), read_catalog_drops(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the jobs above whose result plain SQL states exactly;
 # each reads the stored tables as views under their own names.
 CATALOG_PROJECT_SQL = """

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from ..schema import CATALOG_COLUMNS, FILE_COLUMNS, PAYLOAD_COLUMNS
 
+# Only what the JSON standard allows; by default Spark also takes single quotes and NaN.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 NAME_PATTERN = r"\Atc_tool_([0-9]+)\.json\z"
 
 
@@ -35,9 +38,9 @@ def _object_of(body: Column) -> Column:
     marked: only if nothing else stands in the body is the mark the second element.
     """
     mark = F.md5(body.cast("binary"))
-    parts = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>")
+    parts = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT)
     whole = (F.size(parts) == 2) & (F.get(parts, 1) == mark)
-    return F.from_json(F.when(whole, F.get(parts, 0)), "map<string,string>")
+    return F.from_json(F.when(whole, F.get(parts, 0)), "map<string,string>", STRICT)
 
 
 def parsed_drops(drops: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def parsed_drops(drops: DataFrame) -> DataFrame:
     year = F.when(name_ok, F.regexp_extract("file_name", NAME_PATTERN, 1).try_cast("int"))
     top = _object_of(F.col("body"))
     cols = {
-        f"_m{i}": F.from_json(F.try_element_at(F.col("_top"), F.lit(name)), "map<string,string>")
+        f"_m{i}": F.from_json(F.try_element_at(F.col("_top"), F.lit(name)), "map<string,string>", STRICT)
         for i, name in enumerate(FILE_COLUMNS)
     }
     staged = drops.withColumns({"_name_ok": name_ok, "_year": year, "_top": top}).withColumns(cols)
@@ -140,3 +143,30 @@ def write_catalog_ingest(catalog: DataFrame, drops: DataFrame, out_dir: str) ->
     merged_catalog(catalog, drops).write.mode("overwrite").partitionBy("fiscal_year").parquet(paths["catalog"])
     rejected_drops(drops).write.mode("overwrite").parquet(paths["quarantine"])
     return paths
+
+
+def revision_history(catalog: DataFrame, drops: DataFrame) -> DataFrame:
+    """Every version of every code, with the time from which and until which it was in force.
+
+    A version lasts while successive editions of its year hold the code with the same payload. The stored
+    catalog is the first edition of its years; each valid drop replaces its year's edition. Of drops
+    received at the same time the one with the greatest body counts.
+    """
+    valid = parsed_drops(drops).where(F.col("reason").isNull())
+    rank = F.row_number().over(Window.partitionBy("_year", "received_at").orderBy(F.desc("body"), F.desc("file_name")))
+    valid = valid.withColumn("_r", rank).where(F.col("_r") == 1)
+    turn = Window.partitionBy("fiscal_year").orderBy("received_at")
+    editions = valid.select(F.col("_year").alias("fiscal_year"), "received_at").withColumns(
+        {"edition": F.row_number().over(turn), "next_at": F.lead("received_at").over(turn)})
+    later = _codes_of(valid).join(editions, ["fiscal_year", "received_at"]).select("fiscal_year", "tc", "edition", "received_at", "next_at", *PAYLOAD_COLUMNS)
+    ends = editions.where("edition = 1").select("fiscal_year", F.col("received_at").alias("next_at"))
+    first = catalog.select("fiscal_year", "tc", *PAYLOAD_COLUMNS).distinct().join(ends, "fiscal_year", "left").withColumns(
+        {"edition": F.lit(0), "received_at": F.lit(None).cast("timestamp")})
+    by_time = Window.partitionBy("fiscal_year", "tc").orderBy("edition")
+    payload = F.struct(*PAYLOAD_COLUMNS)
+    goes_on = (F.lag("edition").over(by_time) == F.col("edition") - 1) & F.lag(payload).over(by_time).eqNullSafe(payload)
+    held = later.unionByName(first).withColumn("_new", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1))
+    held = held.withColumn("version", F.sum("_new").over(by_time).cast("int"))
+    return held.groupBy("fiscal_year", "tc", "version", *PAYLOAD_COLUMNS).agg(
+        F.min_by("received_at", "edition").alias("valid_from"), F.max_by("next_at", "edition").alias("valid_to")
+    ).select("fiscal_year", "tc", "version", "valid_from", "valid_to", *PAYLOAD_COLUMNS)
