@@ -3,9 +3,8 @@
 Each upload's current, non-quarantined lines are analysed with that upload's selected
 categories against the newest edition. Results and each file's cited codes are written as
 Parquet tables partitioned by upload day with dynamic partition overwrite: a rerun of some
-batches recomputes and replaces exactly the day partitions holding them, and a job restarted
-after a failure rewrites the same partitions, so no row is lost or written twice. Every day that is
-recomputed gets a row that only marks it, so a day that has become empty is replaced too.
+batches replaces exactly their rows, and a job restarted after a failure rewrites the same
+partitions, so no row is lost or written twice. The tables hold results only and can be read as they are.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..functions.dates import utc_date
 from ..operators.analysis import analyze_lines, categories_or_default
@@ -26,9 +26,6 @@ from ..sources.tables import read_catalog, read_entry_lines, read_upload_batches
 # Line columns the analysis needs; the wide free-text columns are left in storage.
 LINE_COLUMNS = ["batch_id", "line_no", "entity_id", "entry_ref", *SLOTS, "posted_on", "loaded_at"]
 
-# Column of written tables that tells the rows which only mark a recomputed day.
-MARK = "_day_only"
-
 RESULT_COLUMNS = [
     "batch_id", "line_no", "entity_id", "entry_ref", *SLOTS,
     "matching_tcs", "match_type", "potential_concern", "edition_year",
@@ -87,6 +84,31 @@ def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cited_codes(batch_analysis(spark, data_dir), catalog, F.lit(newest_year(catalog)))
 
 
+def _replace_days(rows: DataFrame, path: str, days: DataFrame, rerun: list[int] | None) -> None:
+    """Replace what the table at ``path`` holds of the given upload days by ``rows``.
+
+    With ``rerun`` other batches of these days keep the rows that they have. A day that is left without rows
+    gets an empty file, since a partition overwrite only touches days that it has rows for.
+    """
+    spark = rows.sparkSession
+    stored = read_written(spark, path)
+    if rerun is not None and stored is not None:
+        kept = stored.where(~F.col("batch_id").isin(rerun)).join(F.broadcast(days), "upload_day", "left_semi")
+        rows = rows.unionByName(kept.select(*rows.columns))
+    rows = settle(rows)
+    filled = rows.select("upload_day").distinct()
+    if stored is None:
+        emptied = [] if filled.limit(1).count() else [None]
+    else:
+        held = stored.select("upload_day").distinct().join(
+            days.withColumnRenamed("upload_day", "_day"), F.col("upload_day").eqNullSafe(F.col("_day")), "left_semi")
+        emptied = [r.upload_day for r in held.exceptAll(filled).collect()]
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_day").parquet(path)
+    for day in emptied:  # at most the days of the calendar
+        name = "__HIVE_DEFAULT_PARTITION__" if day is None else day.isoformat()
+        rows.drop("upload_day").limit(0).write.mode("overwrite").parquet(f"{path}/upload_day={name}")
+
+
 def write_batch_analysis(
     spark: SparkSession,
     data_dir: str,
@@ -97,41 +119,41 @@ def write_batch_analysis(
 ) -> dict[str, str]:
     """Analyse uploads and write results, cited codes and quarantined lines under ``out_dir``.
 
-    With ``batch_ids`` only the upload days holding those batches are recomputed and replaced;
-    other days' partitions stay as they are. Writes use dynamic partition overwrite. Each
+    With ``batch_ids`` only these batches are analysed and have their earlier rows replaced; all
+    others keep theirs, those of the same upload day too. Each
     result row records the edition year it was computed with; ``catalog`` replaces the stored
     catalog (e.g. one merged with newly delivered files).
     """
     catalog = read_catalog(spark, data_dir) if catalog is None else catalog
     year = F.lit(newest_year(catalog))
     batches = read_upload_batches(spark, data_dir).withColumn("upload_day", utc_date(F.col("uploaded_at")))
-    if batch_ids is not None:
-        days = batches.where(F.col("batch_id").isin(list(batch_ids))).select("upload_day").distinct()
-        batches = batches.join(days, "upload_day", "left_semi")
     lines = read_entry_lines(spark, data_dir).select(*LINE_COLUMNS)
     if batch_ids is not None:
-        lines = lines.join(batches.select("batch_id"), "batch_id", "left_semi")
+        batches = batches.where(F.col("batch_id").isin(list(batch_ids)))
+        lines = lines.where(F.col("batch_id").isin(list(batch_ids)))
     accepted, quarantined = entries_ingest_split(lines, batches)
-    results = analyze_batches(accepted, batches, catalog, year, netting=netting).join(
-        batches.select("batch_id", "upload_day"), "batch_id"
-    )
-    results = settle(results.select(*RESULT_COLUMNS, "upload_day"))
-    codes = cited_codes(results, catalog, year).join(batches.select("batch_id", "upload_day"), "batch_id")
-    quarantined_by_day = quarantined.join(batches.select("batch_id", "upload_day"), "batch_id", "left")
+    of_day = batches.select("batch_id", "upload_day")
+    results = settle(analyze_batches(accepted, batches, catalog, year, netting=netting).join(of_day, "batch_id").select(*RESULT_COLUMNS, "upload_day"))
+    codes = cited_codes(results, catalog, year).join(of_day, "batch_id")
     root = out_dir.rstrip("/")
     paths = {"results": f"{root}/results", "cited_codes": f"{root}/cited_codes", "quarantine": f"{root}/quarantine"}
     days = batches.select("upload_day").distinct()
     if batch_ids is None:  # lines of unknown uploads have no day
         days = days.unionByName(spark.range(1).select(F.lit(None).cast("date").alias("upload_day")))
-    for name, df in (("results", results), ("cited_codes", codes), ("quarantine", quarantined_by_day)):
-        marked = df.withColumn(MARK, F.lit(False)).unionByName(days.withColumn(MARK, F.lit(True)), allowMissingColumns=True)
-        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("upload_day").parquet(paths[name])
+    for name, df in (("results", results), ("cited_codes", codes), ("quarantine", quarantined.join(of_day, "batch_id", "left"))):
+        _replace_days(df, paths[name], days, None if batch_ids is None else list(batch_ids))
     return paths
 
 
-def read_written(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by ``write_batch_analysis``, without the rows that only mark a day."""
-    return spark.read.parquet(path).where(~F.col(MARK)).drop(MARK)
+def read_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table written by ``write_batch_analysis``; None if there is none yet."""
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+    return rows.withColumn("upload_day", F.col("upload_day").cast("date"))
 
 
 def cited_codes_by_day(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -218,6 +218,12 @@ def incremental_signature_matches(spark: SparkSession, data_dir: str, out_dir: s
         write_part(arrived, f"{root}/times", part)
 
     _run(_table_stream(spark, data_dir, ("entry_lines",), max_files), handle, root)
+    # A new edition is matched at the next start, whether or not lines have arrived.
+    year, stored = newest_year(catalog), read_parts(spark, f"{root}/signatures")
+    known = stored.where(F.col("result.edition_year") == year).select(*key)
+    stale = settle(stored.select(*key).distinct().join(known, key, "left_anti"))
+    if not stale.isEmpty():
+        write_part(results_for(stale, year), f"{root}/signatures", -year)
     results = read_parts(spark, f"{root}/signatures").groupBy(*key).agg(F.max("result").alias("result"))
     times = read_parts(spark, f"{root}/times").groupBy(*key).agg(F.min("first_loaded_at").alias("first_loaded_at"))
     return results.join(times, key).select(*key, "result.matching_tcs", "result.match_type", "result.two_ledger", "first_loaded_at")

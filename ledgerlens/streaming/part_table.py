@@ -15,9 +15,14 @@ PART = "part_no"
 
 
 def write_part(rows: DataFrame, path: str, part: int, by: str | None = None) -> None:
-    """Write one micro-batch's rows, in a folder for each value of ``by`` if given."""
+    """Write one micro-batch's rows, in a folder for each value of ``by`` if given.
+
+    A micro-batch without rows leaves an empty file, so that the table can be read with its columns.
+    """
     writer = rows.write.mode("overwrite")
     (writer.partitionBy(by) if by else writer).parquet(f"{path}/{PART}={part}")
+    if by:
+        rows.drop(by).limit(0).write.mode("overwrite").parquet(f"{path}/{PART}={part}/{by}=none")
 
 
 def read_parts(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:

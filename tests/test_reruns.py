@@ -28,7 +28,7 @@ def test_an_upload_whose_lines_all_fail_leaves_no_old_rows(spark, tiny_dir, chan
     # Made up for the test: every line of that day now holds an invalid pattern.
     broken = F.when(F.col("batch_id").isin(of_day), F.lit("(1")).otherwise(F.col("debit1"))
     lines.withColumn("debit1", broken).write.mode("overwrite").parquet(f"{changing}/entry_lines.parquet")
-    batches.write_batch_analysis(spark, changing, out_dir, batch_ids=[chosen.batch_id])
+    batches.write_batch_analysis(spark, changing, out_dir, batch_ids=of_day)
 
     gone = F.col("batch_id").isin(of_day)
     for name in ("results", "cited_codes"):
@@ -38,6 +38,21 @@ def test_an_upload_whose_lines_all_fail_leaves_no_old_rows(spark, tiny_dir, chan
     assert batches.read_written(spark, paths["results"]).count() == whole.count()
 
 
+def test_a_neighbour_of_the_same_day_keeps_its_rows(spark, tiny_dir, changing, out_dir):
+    """All lines change, but only one upload is run again."""
+    paths = batches.write_batch_analysis(spark, changing, out_dir)
+    results = batches.read_written(spark, paths["results"])
+    day = results.groupBy("upload_day").agg(F.sort_array(F.collect_set("batch_id")).alias("ids")).orderBy(F.desc(F.size("ids"))).first().ids
+    before = {i: results.where(F.col("batch_id") == i).count() for i in day[:2]}
+    lines = spark.read.parquet(f"{tiny_dir}/entry_lines.parquet")
+    lines.withColumn("debit1", F.lit("(1")).write.mode("overwrite").parquet(f"{changing}/entry_lines.parquet")
+    batches.write_batch_analysis(spark, changing, out_dir, batch_ids=[day[0]])
+    after = spark.read.parquet(paths["results"])
+    assert len(before) == 2 and all(before.values())
+    assert after.where(F.col("batch_id") == day[0]).count() == 0
+    assert after.where(F.col("batch_id") == day[1]).count() == before[day[1]]
+
+
 def test_rerunning_uploads_keeps_the_cited_codes(spark, tiny_dir, out_dir):
     got = batches.cited_codes_by_day(spark, tiny_dir, out_dir).drop("uploaded_on")
     report = batches.analysis_report(spark, tiny_dir).select(*got.columns)

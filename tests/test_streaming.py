@@ -88,3 +88,27 @@ def test_lookups_are_answered_once(spark, tiny_dir, out_dir):
     expected = lookups.lookup_batch(spark, tiny_dir)
     assert _same(jobs.streaming_lookup_batch(spark, tiny_dir, out_dir), expected)
     assert _same(jobs.streaming_lookup_batch(spark, tiny_dir, out_dir), expected)
+
+
+def test_no_rows_yet(spark, tiny_dir, tmp_path, out_dir):
+    for name in SMALL:
+        os.symlink(f"{tiny_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    spark.read.parquet(f"{tiny_dir}/entry_lines.parquet").limit(0).coalesce(1).write.parquet(str(tmp_path / "entry_lines.parquet"))
+    folder = str(tmp_path)
+    assert jobs.streaming_entries_ingest(spark, folder, f"{out_dir}/a").count() == 0
+    assert jobs.streaming_concern_counts(spark, folder, f"{out_dir}/b").count() == 0
+    assert jobs.incremental_signature_matches(spark, folder, f"{out_dir}/c").count() == 0
+
+
+def test_a_new_edition_is_matched_without_new_lines(spark, tiny_dir, tmp_path, out_dir):
+    folder = str(tmp_path)
+    catalog = spark.read.parquet(f"{tiny_dir}/tc_catalog.parquet")
+    for name in ("upload_batches", "entry_lines"):
+        os.symlink(f"{tiny_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    newest = catalog.agg(F.max("fiscal_year")).first()[0]
+    catalog.where(F.col("fiscal_year") < newest).write.parquet(f"{folder}/tc_catalog.parquet")
+    before = jobs.incremental_signature_matches(spark, folder, out_dir).collect()
+    catalog.write.mode("overwrite").parquet(f"{folder}/tc_catalog.parquet")
+    after = jobs.incremental_signature_matches(spark, folder, out_dir)
+    assert sorted(map(str, before)) != sorted(map(str, after.collect()))
+    assert _same(after, jobs.incremental_signature_matches(spark, tiny_dir, f"{out_dir}/new"))
