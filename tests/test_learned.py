@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.plans import learned
 from ledgerlens.plans.batches import batch_analysis_full
+from ledgerlens.session import settle
 from ledgerlens.sources.tables import read_entry_reviews
 
 
 def _labelled(spark, data_dir):
     analysis = batch_analysis_full(spark, data_dir)
-    return learned.reviewed_lines(analysis, read_entry_reviews(spark, data_dir)).cache()
+    return settle(learned.reviewed_lines(analysis, read_entry_reviews(spark, data_dir)))
 
 
 def test_code_suggester_beats_majority_on_held_out_reviews(spark, data_root):
