@@ -87,6 +87,15 @@ def current_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_later_loads(lines: DataFrame, later: DataFrame) -> DataFrame:
+    """The loads of two tables, marked so that ``current_lines`` prefers ``later`` where both hold a load of the same time.
+
+    The mark is the first column, ``_later``, and thus decides ties before the contents do.
+    """
+    marked = lambda df, mark: df.select(F.lit(mark).alias("_later"), *lines.columns)
+    return marked(lines, 0).unionByName(marked(later, 1))
+
+
 def classify_current(current: DataFrame, batches: DataFrame) -> DataFrame:
     """Adds quarantine_reason: 'unknown_batch', else 'invalid_pattern', else NULL."""
     known = batches.select("batch_id", F.lit(True).alias("_known"))

@@ -34,6 +34,16 @@ def read_entry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "entry_lines"))
 
 
+def read_entry_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads that came in after ``entry_lines`` was filled."""
+    return spread(read_table(spark, data_dir, "entry_arrivals"))
+
+
+def read_split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Further lines of uploaded files, whose entries are spread over several lines."""
+    return spread(read_table(spark, data_dir, "split_lines"))
+
+
 def read_upload_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "upload_batches")
 
