@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.lists import fold_in_blocks
 from ledgerlens.llm.tables import read_table, settle
 
 #: Characters between two parts that may belong to one credential.
@@ -59,17 +60,18 @@ def part_spans(text: Column, part: Part) -> Column:
         F.regexp_extract_all(text, pattern, F.lit(part.group)).alias("value"),
     )
 
+    size = lambda match: match["gap"] + F.coalesce(F.length(match["whole"]), F.lit(0))
+
     def step(held: Column, match: Column) -> Column:
-        start = held["at"] + match["gap"]
-        stop = start + F.coalesce(F.length(match["whole"]), F.lit(0))
+        start, stop = held["at"] + match["gap"], held["at"] + size(match)
         good = match["whole"].isNotNull() & (F.length(match["value"]) >= part.least)
         if part.also:
             good &= match["value"].rlike(part.also)
         span = F.struct(start.alias("start"), F.lit(PARTS.index(part)).alias("kind"), stop.alias("stop"))
         return F.struct(stop.alias("at"), F.when(good, F.concat(held["spans"], F.array(span))).otherwise(held["spans"]).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    spans = F.aggregate(found, begin, step, lambda held: held["spans"])
+    begin = lambda at: F.struct(at.alias("at"), none.alias("spans"))
+    spans = fold_in_blocks(found, size, lambda block, at: F.aggregate(block, begin(at), step, lambda held: held["spans"]))
     return F.when(text.rlike(part.pattern), spans).otherwise(none)
 
 

@@ -43,3 +43,11 @@ def test_weak_parts_need_a_partner_close_by(spark):
 def test_odd_rows(odd_documents, no_documents):
     assert credential_spans(odd_documents).where("size(spans) = 0").count() == odd_documents.count()
     assert credential_spans(no_documents).count() == 0
+
+
+def test_a_text_with_very_many_parts(spark):
+    """Made-up passwords, a hundred thousand in one text: each is found at its place."""
+    line, n = "password: abcdefgh12\n", 100_000
+    frame = spark.createDataFrame([(1, line * n)], "doc_id long, text string")
+    spans = credential_spans(frame).first().base
+    assert [(s.start, s.stop) for s in spans] == [(i * len(line), (i + 1) * len(line) - 1) for i in range(n)]
