@@ -221,7 +221,11 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
 
 def describe_token_files(files: DataFrame) -> DataFrame:
-    """Read token files back: each document's ``start`` among all ids, ``n_tokens`` and ``ids_crc32``."""
+    """Read token files back: each document's ``start`` among all ids, ``n_tokens`` and ``ids_crc32``.
+
+    Each file is read in a task of its own; the explicit number keeps adaptive execution from merging these tasks,
+    whose few rows look small.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -231,7 +235,7 @@ def describe_token_files(files: DataFrame) -> DataFrame:
                 yield pa.record_batch([pa.array(column, type=pa.int64()) for column in zip(*rows, strict=True)],
                                       names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    spread = files.select("path", "start").repartition(F.col("path"))
+    spread = files.select("path", "start").repartitionByRange(max(1, files.count()), "start")
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
