@@ -17,7 +17,8 @@ def test_analysis_plan_is_jvm_only_and_broadcasts_catalog(spark, tiny_dir):
 def test_the_catalog_is_joined_once_for_plain_terms_and_once_a_tier_for_patterns(spark, tiny_dir):
     out = analysis.analyze_entries(spark, tiny_dir)
     joins = [line for line in out._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
-    assert sum("c_budgetary_debits" in line for line in joins) == 3
+    assert sum("c_text" in line for line in joins) == 1  # the joined cells that plain terms are looked up in
+    assert sum("c_budgetary_debits" in line for line in joins) == 2
     before = set(spark.sparkContext._jsc.getPersistentRDDs())
     out.count()
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) == before
