@@ -89,3 +89,16 @@ def test_netting_changes_only_lines_with_shared_accounts(spark, tiny_dir):
     blank = netted.where(F.size(F.concat(debits, credits)) == 0)
     assert blank.where("matching_tcs <> 'No Matches' or match_type <> 'No Matches' or potential_concern <> ''").count() == 0
     assert netted.count() == plain.count() and blank.count() > 0
+
+
+def test_an_upload_day_is_written_as_few_files(spark, tiny_dir, out_dir):
+    """However many tasks write, a day's rows come together first; the long catalog rows aren't kept in between."""
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        paths = batches.write_batch_analysis(spark, tiny_dir, out_dir)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    for name in ("results", "cited_codes"):
+        stored = batches.read_written(spark, paths[name])
+        assert len(stored.inputFiles()) == stored.select("upload_day").distinct().count()
