@@ -1,5 +1,6 @@
 """Repeated files, versions of results, causes, precedents and joint reports against plain-Python statements of their rules."""
 
+from datetime import datetime
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -178,6 +179,15 @@ def test_precedents_of_made_up_reviews(spark):
     assert (1, 2) not in got and got[1, 3] == ("A1", 1, 2) and got[1, 7] == (None, 2, 4)
 
 
+def test_codes_are_counted_for_each_change_not_for_each_load(spark):
+    """Made-up lines: 50 loads of like lines after two reviews need the counts of two moments only."""
+    at = lambda minute: datetime(2024, 1, 1 + minute // 30, 0, minute % 30)
+    alike = "sig_debits array<string>, sig_credits array<string>"
+    times = spark.createDataFrame([(["100000"], ["200000"], at(m)) for m in range(50)], f"{alike}, time timestamp")
+    changes = spark.createDataFrame([(["100000"], ["200000"], code, at(m), 1) for code, m in (("A1", 5), ("B1", 20))], f"{alike}, tc string, time timestamp, change int")
+    since = {r.time: r.since for r in precedents.last_changes(times, changes).collect()}
+    assert since == {at(m): at(20 if m > 20 else 5) for m in range(6, 50)}
+
 def test_joint_report(spark, tiny_dir, out_dir, codes):
     paths = joint.write_joint_report(spark, tiny_dir, f"{out_dir}/report")
     current = _latest(_loads(spark, tiny_dir, "split_lines"))
