@@ -24,6 +24,7 @@ from ..schema import (
     NO_MATCHES,
     SLOT_TERMS,
 )
+from ..session import settle_if_shared
 from .entries import normalize_accounts, with_signature
 from .matching import summarize_pairs, tiered_pairs, validity
 
@@ -63,9 +64,12 @@ def signatures_of(prepared: DataFrame) -> DataFrame:
 
 
 def signature_pairs(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAULT_DEPTH, n_terms: int | None = SLOT_TERMS):
-    """(distinct signatures, tiered pairs per signature)."""
-    sigs = signatures_of(prepared)
-    return sigs, tiered_pairs(sigs, catalog, SIG_KEY, depth, with_text=False, n_terms=n_terms)
+    """(distinct signatures, tiered pairs per signature).
+
+    The lines are read for their signatures once, where the session names a shared folder to keep these in.
+    """
+    sigs = settle_if_shared(signatures_of(prepared))
+    return sigs, tiered_pairs(sigs, catalog, SIG_KEY, depth, with_text=False, n_terms=n_terms, settled=True)
 
 
 def signature_results(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAULT_DEPTH, n_terms: int | None = SLOT_TERMS) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.accounts import missing_as_null, normalize_slot
 from ..functions.offsets import net_common, offset_common, offset_keep_flags, signature_of_slots, signature_side
-from ..functions.patterns import term_is_valid
+from ..functions.patterns import terms_are_valid
 from ..schema import CREDIT_SLOTS, DEBIT_SLOTS, SLOTS
 
 
@@ -70,7 +70,7 @@ def with_signature(normalized: DataFrame, netting: bool = False) -> DataFrame:
 
 def slots_valid(normalized: DataFrame) -> Column:
     """True when every non-empty normalised slot compiles as a regular expression."""
-    return reduce(lambda a, b: a & b, [term_is_valid(F.col(s)) for s in SLOTS])
+    return terms_are_valid([F.col(s) for s in SLOTS])
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def classify_current(current: DataFrame, batches: DataFrame) -> DataFrame:
     """Adds quarantine_reason: 'unknown_batch', else 'invalid_pattern', else NULL."""
     known = batches.select("batch_id", F.lit(True).alias("_known"))
     j = current.join(known, "batch_id", "left")
-    norm_ok = reduce(lambda a, b: a & b, [term_is_valid(normalize_slot(F.col(s))) for s in SLOTS])
+    norm_ok = terms_are_valid([normalize_slot(F.col(s)) for s in SLOTS])
     reason = F.when(F.col("_known").isNull(), F.lit("unknown_batch")).when(~norm_ok, F.lit("invalid_pattern"))
     return j.withColumn("quarantine_reason", reason).drop("_known")
 

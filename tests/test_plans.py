@@ -1,6 +1,10 @@
 """Physical plan checks: no Python in the hot path, no cartesian products, catalog broadcast."""
 
+from pyspark.sql import functions as F
+
+from ledgerlens.operators.analysis import literal_categories, prepare_lines, signature_results
 from ledgerlens.plans import analysis, batches, lookups
+from ledgerlens.sources.tables import read_catalog
 
 
 def _plan(df):
@@ -38,3 +42,11 @@ def test_scans_read_only_needed_columns(spark, tiny_dir):
     for df in (analysis.analyze_entries(spark, tiny_dir), batches.batch_analysis(spark, tiny_dir)):
         schemas = [s for s in _read_schemas(df) if "debit1" in s]
         assert schemas and all("memo" not in s and "amount" not in s for s in schemas)
+
+
+def test_signature_results_dont_read_the_lines_again(spark, tiny_dir):
+    """Neither the matching nor the search for invalid patterns goes back to the lines."""
+    lines = spark.read.parquet(f"{tiny_dir}/entry_lines.parquet")
+    prepared = prepare_lines(lines, F.lit(2025), literal_categories(None))
+    plan = _plan(signature_results(prepared, read_catalog(spark, tiny_dir)))
+    assert "tc_catalog" in plan and "entry_lines" not in plan
