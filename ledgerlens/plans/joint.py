@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators.analysis import categories_or_default, join_signature, result_columns, signature_results
 from ..operators.catalog import newest_year
 from ..operators.entries import entries_ingest_split, normalize_accounts, with_later_loads
-from ..schema import CATALOG_COLUMNS, CREDIT_SLOTS, DEBIT_SLOTS, DEFAULT_DEPTH, NO_MATCHES
+from ..schema import CATALOG_COLUMNS, CREDIT_SLOTS, DEBIT_SLOTS, DEFAULT_DEPTH, NO_MATCHES, SLOTS
 from ..session import shared_folder
 from ..sources.tables import read_catalog, read_entry_lines, read_split_lines, read_upload_batches
 from .batches import LINE_COLUMNS
@@ -20,8 +20,9 @@ def joined_entries(lines: DataFrame) -> DataFrame:
     """One row for each entry, with the accounts that are left on each side after netting over all its lines.
 
     Lines of one file with the same reference form an entry; a line without one is an entry of its own. Each
-    account is counted up for a debit and down for a credit. The sums are taken by account first, so a reference
-    that very many lines share is never gathered in one place.
+    account is counted up for a debit and down for a credit. Lines are brought together by entry before their slots are
+    taken apart, so each travels once, as one row. Sums are taken by account first, so a reference that very many
+    lines share takes up no more memory than its accounts.
     """
     one = lambda slot, sign: F.struct(F.col(slot).alias("account"), F.lit(sign).alias("sign"))
     slots = [one(s, 1) for s in DEBIT_SLOTS] + [one(s, -1) for s in CREDIT_SLOTS]
@@ -29,7 +30,8 @@ def joined_entries(lines: DataFrame) -> DataFrame:
     posted = F.concat(F.filter(F.array(*slots), lambda x: x["account"] != ""), F.array(line))
     alone = F.when(F.col("entry_ref").isNull(), F.col("line_no"))
     entry = ["batch_id", "entry_ref", "_alone"]
-    sums = (normalize_accounts(lines).select("batch_id", "entry_ref", alone.alias("_alone"), "line_no", F.inline(posted))
+    together = normalize_accounts(lines).select("batch_id", "entry_ref", alone.alias("_alone"), "line_no", *SLOTS).repartition(*entry)
+    sums = (together.select(*entry, "line_no", F.inline(posted))
             .groupBy(*entry, "account").agg(F.sum("sign").alias("net"), F.min("line_no").alias("first"), F.count(F.lit(1)).alias("n")))
     side = lambda left: F.array_sort(F.collect_list(F.when(left, F.col("account"))))
     whole = F.col("account") == ""

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.analysis import literal_categories, prepare_lines, signature_results
 from ledgerlens.plans import analysis, batches, lookups
+from ledgerlens.plans.joint import joined_entries
 from ledgerlens.sources.tables import read_catalog
 
 
@@ -44,6 +45,11 @@ def test_scans_read_only_needed_columns(spark, tiny_dir):
         assert schemas and all("memo" not in s and "amount" not in s for s in schemas)
 
 
+def test_lines_travel_once_to_become_entries(spark, tiny_dir):
+    lines = spark.read.parquet(f"{tiny_dir}/entry_lines.parquet")
+    assert _plan(joined_entries(lines)).count("Exchange") == 1
+
+
 def test_signature_results_dont_read_the_lines_again(spark, tiny_dir):
     """Neither the matching nor the search for invalid patterns goes back to the lines."""
     lines = spark.read.parquet(f"{tiny_dir}/entry_lines.parquet")
