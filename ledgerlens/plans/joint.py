@@ -13,7 +13,9 @@ from ..operators.entries import entries_ingest_split, normalize_accounts, with_l
 from ..schema import CATALOG_COLUMNS, CREDIT_SLOTS, DEBIT_SLOTS, DEFAULT_DEPTH, NO_MATCHES, SLOTS
 from ..session import shared_folder
 from ..sources.tables import read_catalog, read_entry_lines, read_split_lines, read_upload_batches
-from .batches import LINE_COLUMNS
+
+# Line columns that entries are made of.
+LINE_COLUMNS = ["batch_id", "line_no", "entry_ref", *SLOTS, "loaded_at"]
 
 
 def joined_entries(lines: DataFrame) -> DataFrame:
