@@ -7,7 +7,7 @@ for that shape; every expression is a built-in higher-order function on a three-
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,47 +34,20 @@ def offset_common(debits: Column, credits: Column) -> tuple[Column, Column]:
     return _drop_first_of(debits, even), _drop_first_of(credits, odd)
 
 
-def _first_occurrence(vals: list[Column], i: int) -> Column:
-    """True when vals[i] does not occur at an earlier position."""
-    cond = F.lit(True)
-    for j in range(i):
-        cond = cond & (vals[i] != vals[j])
-    return cond
+def _typed_once(value: Column, side: list[Column]) -> Column:
+    """``value`` where exactly one slot of the side holds it, else NULL."""
+    return F.when(reduce(add, [(slot == value).cast("int") for slot in side]) == 1, value)
 
 
-def _member(x: Column, vals: list[Column]) -> Column:
-    return reduce(or_, [x == v for v in vals])
+def offset_signature(common: Column, debits: list[Column], credits: list[Column]) -> tuple[Column, Column]:
+    """The matching terms that ``offset_common`` leaves of three slots a side: distinct, sorted, without blanks.
 
-
-def offset_keep_flags(debits: list[Column], credits: list[Column]) -> tuple[list[Column], list[Column]]:
-    """Per slot, whether it survives offsetting; plain scalar expressions over the fixed slots.
-
-    Each distinct common value is ranked by code point among the distinct common values; the
-    first occurrence of the 2nd value leaves the debits, of the 1st and 3rd the credits. This
-    equals ``offset_common`` for three slots per side and compiles to generated code.
+    ``common`` holds the values of both sides, distinct and sorted. A value that loses one occurrence only leaves the terms
+    if its side has no other. This is short enough to be compiled, which counts where every line is read.
     """
-    n = len(debits)
-    d_common = [_member(debits[i], credits) for i in range(n)]
-    d_first = [_first_occurrence(debits, i) for i in range(n)]
-
-    def rank(x: Column) -> Column:
-        smaller = [F.when(d_common[j] & d_first[j] & (debits[j] < x), 1).otherwise(0) for j in range(n)]
-        return reduce(lambda a, b: a + b, smaller) + 1
-
-    keep_d = [~(d_common[i] & d_first[i] & (rank(debits[i]) == 2)) for i in range(n)]
-    c_common = [_member(credits[i], debits) for i in range(len(credits))]
-    c_first = [_first_occurrence(credits, i) for i in range(len(credits))]
-    keep_c = [
-        ~(c_common[i] & c_first[i] & ((rank(credits[i]) == 1) | (rank(credits[i]) == 3)))
-        for i in range(len(credits))
-    ]
-    return keep_d, keep_c
-
-
-def signature_of_slots(vals: list[Column], keep: list[Column]) -> Column:
-    """Kept non-empty slot values, distinct and sorted, without higher-order functions."""
-    kept = F.array(*[F.when(k & (v != F.lit("")), v) for v, k in zip(vals, keep)])
-    return F.array_sort(F.array_except(kept, F.array(F.lit(None).cast("string"))))
+    one = lambda i: F.get(common, F.lit(i))
+    left = lambda side, gone: F.sort_array(F.array_except(F.array(*side), F.array(F.lit(""), *[_typed_once(v, side) for v in gone])))
+    return left(debits, [one(1)]), left(credits, [one(0), one(2)])
 
 
 def _keep_beyond(arr: Column, other: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.accounts import missing_as_null, normalize_slot
-from ..functions.offsets import net_common, offset_common, offset_keep_flags, signature_of_slots, signature_side
+from ..functions.offsets import net_common, offset_common, offset_signature, signature_side
 from ..functions.patterns import terms_are_valid
 from ..schema import CREDIT_SLOTS, DEBIT_SLOTS, SLOTS
 
@@ -61,11 +61,9 @@ def with_signature(normalized: DataFrame, netting: bool = False) -> DataFrame:
         d, c = net_common(debit_array(), credit_array())
         sig_d, sig_c = signature_side(d), signature_side(c)
     else:
-        debits = [F.col(s) for s in DEBIT_SLOTS]
-        credits = [F.col(s) for s in CREDIT_SLOTS]
-        keep_d, keep_c = offset_keep_flags(debits, credits)
-        sig_d, sig_c = signature_of_slots(debits, keep_d), signature_of_slots(credits, keep_c)
-    return normalized.withColumns({"sig_debits": sig_d, "sig_credits": sig_c, "starts_with_4": four})
+        normalized = normalized.withColumn("_common", F.sort_array(F.array_intersect(debit_array(), credit_array())))
+        sig_d, sig_c = offset_signature(F.col("_common"), [F.col(s) for s in DEBIT_SLOTS], [F.col(s) for s in CREDIT_SLOTS])
+    return normalized.withColumns({"sig_debits": sig_d, "sig_credits": sig_c, "starts_with_4": four}).drop("_common")
 
 
 def slots_valid(normalized: DataFrame) -> Column:
@@ -76,12 +74,13 @@ def slots_valid(normalized: DataFrame) -> Column:
 def current_lines(lines: DataFrame) -> DataFrame:
     """The latest load of each (batch_id, line_no); identical repeated rows count once.
 
-    A max over a struct led by loaded_at is one aggregation with map-side partial combine, so
-    repeated loads collapse before the shuffle. Rows tied on loaded_at are copies of each other.
+    The latest load is the max over a struct led by loaded_at. Spark sorts rows for such an aggregation, so they
+    are dealt out by key first and sorted once, in partitions, and not in the scan too, where a task may hold
+    several files. Rows tied on loaded_at are copies of each other.
     """
     require_slots(lines)
     rest = [c for c in lines.columns if c not in ("batch_id", "line_no", "loaded_at")]
-    latest = lines.groupBy("batch_id", "line_no").agg(F.max(F.struct("loaded_at", *rest)).alias("_m"))
+    latest = lines.repartition("batch_id", "line_no").groupBy("batch_id", "line_no").agg(F.max(F.struct("loaded_at", *rest)).alias("_m"))
     return latest.select("batch_id", "line_no", *[F.col("_m." + c).alias(c) for c in ["loaded_at"] + rest]).select(
         *lines.columns
     )

@@ -1,9 +1,11 @@
 """Physical plan checks: no Python in the hot path, no cartesian products, catalog broadcast."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.analysis import literal_categories, prepare_lines, signature_results
-from ledgerlens.plans import analysis, batches, lookups
+from ledgerlens.operators.entries import current_lines
+from ledgerlens.plans import analysis, audit, batches, lookups
 from ledgerlens.plans.joint import joined_entries
 from ledgerlens.sources.tables import read_catalog
 
@@ -56,3 +58,9 @@ def test_signature_results_dont_read_the_lines_again(spark, tiny_dir):
     prepared = prepare_lines(lines, F.lit(2025), literal_categories(None))
     plan = _plan(signature_results(prepared, read_catalog(spark, tiny_dir)))
     assert "tc_catalog" in plan and "entry_lines" not in plan
+
+
+def test_the_latest_load_takes_one_sort(spark, tiny_dir):
+    """Tasks that scan several files don't sort them."""
+    plan = _plan(current_lines(spark.read.parquet(f"{tiny_dir}/entry_lines.parquet")))
+    assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1
