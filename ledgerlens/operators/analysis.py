@@ -3,9 +3,9 @@
 Lines are reduced to distinct signatures (the offset terms, the edition and the selected
 categories). The signatures alone are matched to the broadcast catalog; the per-signature
 result is then joined back to every line, so repeated lines and repeated account combinations
-cost nothing extra and a hot signature is matched once. The join back is a plain equi-join on
-the signature: adaptive execution broadcasts the signature results if their measured bytes allow
-it, and else splits the partitions of a signature that holds a large share of the lines.
+cost nothing extra and a hot signature is matched once. The join back hashes the signature results of
+a partition and lets the lines stream past them unsorted, so a signature that holds a large share of
+the lines takes no more memory than any other; adaptive execution splits its partition.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from ..schema import (
     MISSING_PROPRIETARY,
     NO_MATCHES,
     SLOT_TERMS,
+    SLOTS,
 )
 from ..session import settle_if_shared
 from .entries import normalize_accounts, with_signature
@@ -73,13 +74,15 @@ def signature_pairs(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAUL
 
 
 def signature_results(prepared: DataFrame, catalog: DataFrame, depth: int = DEFAULT_DEPTH, n_terms: int | None = SLOT_TERMS) -> DataFrame:
-    """Per signature that matched or is invalid: validity, ordered codes, tier, level and flags.
+    """Per signature that matched or is invalid: validity, its codes in order as text, their number, tier, level and flags.
 
     Signatures that are valid but match nothing are absent, so the table only grows with the
     signatures that carry a result; lines that find no row are unmatched.
     """
     sigs, pairs = signature_pairs(prepared, catalog, depth, n_terms)
-    summary = summarize_pairs(pairs, SIG_KEY).withColumn("valid", F.lit(True))
+    summary = summarize_pairs(pairs, SIG_KEY).select(
+        *SIG_KEY, F.lit(True).alias("valid"), F.array_join("codes.tc", ", ").alias("code_list"), F.size("codes").alias("code_count"),
+        "tier", "best_level", "two_ledger", "single_ledger")
     invalid = sigs.where(~validity(sigs)).select(*SIG_KEY, F.lit(False).alias("valid"))
     return summary.unionByName(invalid, allowMissingColumns=True)
 
@@ -97,27 +100,31 @@ def join_signature(prepared: DataFrame, per_sig: DataFrame, how: str = "left") -
     return prepared.join(renamed, ["_sig_year", "_sig_categories", "sig_debits", "sig_credits"], how)
 
 
-def result_columns() -> dict[str, Column]:
-    """matching_tcs, match_type, potential_concern, n_codes from the joined signature result."""
-    valid = F.coalesce(F.col("valid"), F.lit(True))
-    matched = valid & F.col("codes").isNotNull()
-    tcs = F.when(matched, F.array_join(F.col("codes.tc"), ", "))
+def result_columns(of: str = "") -> dict[str, Column]:
+    """matching_tcs, match_type, potential_concern, n_codes from the joined signature result.
+
+    ``of`` is put before the names of its columns, for example that of a struct which holds them.
+    """
+    col = lambda name: F.col(of + name)
+    valid = F.coalesce(col("valid"), F.lit(True))
+    matched = valid & col("code_list").isNotNull()
+    tcs = F.when(matched, col("code_list"))
     match_type = (
         F.when(~valid, F.lit(INVALID_PATTERN))
-        .when(matched & (F.col("tier") == "exact"), F.lit(EXACT_MATCHES))
-        .when(matched & (F.col("tier") == "close"), F.lit(CLOSE_MATCHES))
+        .when(matched & (col("tier") == "exact"), F.lit(EXACT_MATCHES))
+        .when(matched & (col("tier") == "close"), F.lit(CLOSE_MATCHES))
     )
     concern = F.when(
-        matched & F.coalesce(F.col("two_ledger"), F.lit(False)),
+        matched & F.coalesce(col("two_ledger"), F.lit(False)),
         F.when(F.col("starts_with_4"), F.lit(MISSING_PROPRIETARY)).otherwise(F.lit(MISSING_BUDGETARY)),
     ).otherwise(F.lit(""))
     return {
         "matching_tcs": tcs,
         "match_type": match_type.cast("string"),
         "potential_concern": concern,
-        "n_codes": F.when(matched, F.size(F.col("codes"))).otherwise(F.lit(0)),
-        "best_level": F.when(matched, F.col("best_level")),
-        "single_ledger": F.when(matched & F.coalesce(F.col("single_ledger"), F.lit(False)), F.lit("Yes")),
+        "n_codes": F.when(matched, col("code_count")).otherwise(F.lit(0)),
+        "best_level": F.when(matched, col("best_level")),
+        "single_ledger": F.when(matched & F.coalesce(col("single_ledger"), F.lit(False)), F.lit("Yes")),
     }
 
 
@@ -128,16 +135,21 @@ def analyze_lines(
     categories: Column,
     depth: int = DEFAULT_DEPTH,
     netting: bool = False,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """Every line with normalised slots and its analysis columns; one row per input row.
 
+    Signatures are taken from ``loads`` if given: stored rows that ``lines`` were chosen from. To match a few signatures
+    that no chosen line has costs far less than to choose the lines twice.
+
     With ``netting`` shared accounts are netted in full instead of offset, and a line that this
     leaves without terms gets 'No Matches' instead of being matched.
     """
     prepared = prepare_lines(lines, edition_year, categories, netting)
     emptied = (F.size("sig_debits") == 0) & (F.size("sig_credits") == 0)
-    matched = prepared.where(~emptied) if netting else prepared
-    out = join_signature(prepared, signature_results(matched, catalog, depth)).withColumns(result_columns())
+    asked = prepared if loads is None else prepare_lines(loads.select(*SLOTS, categories.alias("_categories")).distinct(), edition_year, F.col("_categories"), netting)
+    found = signature_results(asked.where(~emptied) if netting else asked, catalog, depth)
+    out = join_signature(prepared, found.hint("shuffle_hash")).withColumns(result_columns())
     if netting:
         out = out.withColumns({c: F.when(emptied, F.lit(NO_MATCHES)).otherwise(F.col(c)) for c in ("matching_tcs", "match_type")})
     return out

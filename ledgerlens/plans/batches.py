@@ -43,15 +43,19 @@ def analyze_batches(
     edition_year: Column,
     depth: int = DEFAULT_DEPTH,
     netting: bool = False,
+    loads: DataFrame | None = None,
 ) -> DataFrame:
     """Accepted current lines analysed with their batch's categories against ``edition_year``.
 
+    ``loads`` are the stored rows that ``accepted`` was settled from, to read signatures from without settling them again.
+
     Returns every analysis column (including n_codes, best_level and the line's posted_on and
     loaded_at) so that reports can be derived without recomputing the matching.
     """
-    cats = batches.select("batch_id", F.col("categories").alias("_batch_categories"), "uploaded_at")
+    cats = batches.select("batch_id", categories_or_default(F.col("categories")).alias("_batch_categories"), "uploaded_at")
     lines = accepted.join(cats, "batch_id", "inner")
-    out = analyze_lines(lines, catalog, edition_year, categories_or_default(F.col("_batch_categories")), depth, netting)
+    loads = None if loads is None else loads.select("batch_id", *SLOTS).join(cats, "batch_id")
+    out = analyze_lines(lines, catalog, edition_year, F.col("_batch_categories"), depth, netting, loads)
     return out.withColumn("edition_year", edition_year.cast("int"))
 
 
@@ -61,7 +65,7 @@ def batch_analysis_full(spark: SparkSession, data_dir: str, netting: bool = Fals
     batches = read_upload_batches(spark, data_dir)
     lines = read_entry_lines(spark, data_dir).select(*LINE_COLUMNS)
     accepted, _ = entries_ingest_split(lines, batches)
-    return analyze_batches(accepted, batches, catalog, F.lit(newest_year(catalog)), netting=netting)
+    return analyze_batches(accepted, batches, catalog, F.lit(newest_year(catalog)), netting=netting, loads=lines)
 
 
 def batch_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +165,7 @@ def write_batch_analysis(
     if batch_ids is None and None not in days:  # lines of unknown uploads have no day
         days.append(None)
     rerun = None if batch_ids is None else list(batch_ids)
-    results = analyze_batches(accepted, batches, catalog, year, netting=netting).withColumn("upload_day", utc_date(F.col("uploaded_at")))
+    results = analyze_batches(accepted, batches, catalog, year, netting=netting, loads=lines).withColumn("upload_day", utc_date(F.col("uploaded_at")))
     _replace_days(_by_day(results.select(*RESULT_COLUMNS, "upload_day")), paths["results"], days, rerun)
 
     # Codes are cited by the written results, and get their long catalog rows last.

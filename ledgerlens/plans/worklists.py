@@ -74,7 +74,7 @@ def repairs(analyzed: DataFrame, catalog: DataFrame, year: int) -> DataFrame:
     prepared = with_signature(tried.withColumns(before).withColumns(changed))
     exact = signature_results(prepared, catalog, depth=0).where("tier = 'exact'").select(
         F.col("fiscal_year").alias("_sig_year"), F.col("categories").alias("_sig_categories"), F.col("debit_terms").alias("sig_debits"),
-        F.col("credit_terms").alias("sig_credits"), F.array_join("codes.tc", ", ").alias("matching_tcs"))
+        F.col("credit_terms").alias("sig_credits"), F.col("code_list").alias("matching_tcs"))
     mended = prepared.join(exact, ["_sig_year", "_sig_categories", "sig_debits", "sig_credits"]).select(
         *[F.col(f"_{s}").alias(s) for s in SLOTS], "_sig_year", "_sig_categories", "slot", "old_account", "new_account", "matching_tcs")
     return lines.join(mended, same).select("batch_id", "line_no", "slot", "old_account", "new_account", "matching_tcs")

@@ -64,3 +64,11 @@ def test_the_latest_load_takes_one_sort(spark, tiny_dir):
     """Tasks that scan several files don't sort them."""
     plan = _plan(current_lines(spark.read.parquet(f"{tiny_dir}/entry_lines.parquet")))
     assert plan.count("Sort [") == 1 and plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("query", [
+    audit.review_sample,
+])
+def test_lines_are_not_sorted_to_get_their_results(spark, tiny_dir, query):
+    """So a very common signature takes no more memory than a rare one."""
+    assert "ShuffledHashJoin [_sig_year" in _plan(query(spark, tiny_dir))
