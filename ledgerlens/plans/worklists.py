@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.accounts import all_cell_accounts
-from ..operators.analysis import signature_results
+from ..operators.analysis import analyze_lines, categories_or_default, signature_results
 from ..operators.catalog import budgetary_side, newest_year, proprietary_side
-from ..operators.entries import with_signature
+from ..operators.entries import entries_ingest_split, normalize_accounts, with_signature
 from ..schema import CLOSE_MATCHES, EXACT_MATCHES, SLOT_WIDTH, SLOTS
-from ..sources.tables import read_catalog
-from .batches import batch_analysis, batch_analysis_full
+from ..session import settle_if_shared
+from ..sources.tables import read_catalog, read_entry_lines, read_upload_batches
+from .batches import LINE_COLUMNS, batch_analysis
 
 
 def _any_slot(first_digits: str) -> Column:
@@ -54,19 +55,22 @@ def _masked(account: str) -> Column:
     return F.transform(position, lambda p: F.concat(F.substring(F.col(account), F.lit(1), p - 1), F.lit("_"), F.substring(F.col(account), p + 1, F.lit(SLOT_WIDTH))))
 
 
+#: Lines that are equal in these have the same matches and the same repairs.
+ALIKE = [*SLOTS, "_sig_year", "_sig_categories"]
+
+
 def repairs(analyzed: DataFrame, catalog: DataFrame, year: int) -> DataFrame:
-    """One-digit corrections of a slot that give an analysed line exact matches.
+    """One-digit corrections of a slot that give analysed slots exact matches, once for all lines that are ``ALIKE``.
 
     Typed and listed accounts meet in an index of accounts with one digit left open, so each is only compared with
-    those it differs from in that digit. Lines with equal slots and categories are repaired once.
+    those it differs from in that digit.
     """
     digits = f"^[0-9]{{{SLOT_WIDTH}}}$"
     listed = (catalog.where(F.col("fiscal_year") == year).select(F.explode(all_cell_accounts()).alias("new_account")).distinct()
               .where(F.col("new_account").rlike(digits)).select("new_account", F.explode(_masked("new_account")).alias("open")))
-    same = [*SLOTS, "_sig_year", "_sig_categories"]
-    lines = analyzed.where(F.col("match_type").isNull() | (F.col("match_type") == CLOSE_MATCHES)).select("batch_id", "line_no", *same)
+    unsettled = analyzed.where(F.col("match_type").isNull() | (F.col("match_type") == CLOSE_MATCHES))
     slots = F.array(*[F.struct(F.lit(s).alias("slot"), F.col(s).alias("old_account")) for s in SLOTS])
-    typed = lines.select(*same).distinct().select("*", F.inline(slots)).where(F.col("old_account").rlike(digits))
+    typed = settle_if_shared(unsettled.select(*ALIKE).distinct()).select("*", F.inline(slots)).where(F.col("old_account").rlike(digits))
     tried = typed.select("*", F.explode(_masked("old_account")).alias("open")).join(listed, "open").where(
         ~F.array_contains(F.array(*SLOTS), F.col("new_account"))).drop("open")
     before = {f"_{s}": F.col(s) for s in SLOTS}
@@ -75,12 +79,23 @@ def repairs(analyzed: DataFrame, catalog: DataFrame, year: int) -> DataFrame:
     exact = signature_results(prepared, catalog, depth=0).where("tier = 'exact'").select(
         F.col("fiscal_year").alias("_sig_year"), F.col("categories").alias("_sig_categories"), F.col("debit_terms").alias("sig_debits"),
         F.col("credit_terms").alias("sig_credits"), F.col("code_list").alias("matching_tcs"))
-    mended = prepared.join(exact, ["_sig_year", "_sig_categories", "sig_debits", "sig_credits"]).select(
+    return prepared.join(exact, ["_sig_year", "_sig_categories", "sig_debits", "sig_credits"]).select(
         *[F.col(f"_{s}").alias(s) for s in SLOTS], "_sig_year", "_sig_categories", "slot", "old_account", "new_account", "matching_tcs")
-    return lines.join(mended, same).select("batch_id", "line_no", "slot", "old_account", "new_account", "matching_tcs")
 
 
 def account_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For lines without an exact match: every one-digit correction of an account that would give them one."""
-    catalog = read_catalog(spark, data_dir)
-    return repairs(batch_analysis_full(spark, data_dir), catalog, newest_year(catalog))
+    """For lines without an exact match: every one-digit correction of an account that would give them one.
+
+    Slots are analysed and repaired once for each set of categories they were loaded with. The current lines are only
+    settled to look up their repairs.
+    """
+    catalog, batches = read_catalog(spark, data_dir), read_upload_batches(spark, data_dir)
+    year = newest_year(catalog)
+    selected = batches.select("batch_id", categories_or_default(F.col("categories")).alias("_categories"))
+    loads = read_entry_lines(spark, data_dir).select(*LINE_COLUMNS)
+    slots = loads.join(selected, "batch_id").select(*SLOTS, "_categories").distinct()
+    mended = repairs(analyze_lines(slots, catalog, F.lit(year), F.col("_categories")), catalog, year)
+    accepted, _ = entries_ingest_split(loads, batches)
+    lines = normalize_accounts(accepted.join(selected, "batch_id")).withColumns({"_sig_year": F.lit(year), "_sig_categories": F.col("_categories")})
+    return lines.select("batch_id", "line_no", *ALIKE).join(mended.hint("shuffle_hash"), ALIKE).select(
+        "batch_id", "line_no", "slot", "old_account", "new_account", "matching_tcs")
