@@ -111,8 +111,8 @@ def concern_risk_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The order is a distributed range sort; no ranking window gathers all lines in one task.
     """
-    analysis = settle(batch_analysis_full(spark, data_dir))
-    labelled = reviewed_lines(analysis, read_entry_reviews(spark, data_dir))
+    analysis = settle(batch_analysis_full(spark, data_dir).select("batch_id", "line_no", "match_type", "potential_concern", "n_codes", "best_level"))
+    labelled = settle(reviewed_lines(analysis, read_entry_reviews(spark, data_dir)))  # read by each step of the training
     model = fit_risk_model(labelled)
     scored = model.transform(risk_features(analysis))
     risk = F.get(vector_to_array(F.col("probability")), 1)
