@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.audit import latest_reviews
-from ..schema import CREDIT_SLOTS, DEBIT_SLOTS
+from ..schema import CREDIT_SLOTS, DEBIT_SLOTS, SLOTS
 from ..session import settle
 from ..sources.tables import read_entry_reviews
 from .batches import batch_analysis_full
@@ -70,8 +70,8 @@ def suggest_codes_learned(spark: SparkSession, data_dir: str, min_codes: int = 3
 
     The model is trained on every reviewed line with an assigned code (latest review wins).
     """
-    analysis = settle(batch_analysis_full(spark, data_dir))
-    labelled = reviewed_lines(analysis, read_entry_reviews(spark, data_dir))
+    analysis = settle(batch_analysis_full(spark, data_dir).select("batch_id", "line_no", *SLOTS, "match_type", "matching_tcs", "n_codes"))
+    labelled = settle(reviewed_lines(analysis, read_entry_reviews(spark, data_dir)))  # read by each step of the training
     model = fit_code_suggester(labelled)
     targets = analysis.where(F.col("match_type").isNull() | (F.col("n_codes") >= min_codes))
     out = suggest_with(model, targets)
