@@ -125,7 +125,7 @@ def analysis_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files:
     def handle(rows: DataFrame, part: int) -> None:
         loads = classify_current(latest_rows(rows, LINE_KEY, LOAD_ORDER), batches)
         sound = loads.where(F.col("quarantine_reason").isNull()).drop("quarantine_reason")
-        results = analyze_batches(sound, batches, catalog, F.lit(newest_year(catalog))).select(*columns)
+        results = analyze_batches(sound, batches, catalog, F.lit(newest_year(catalog)), loads=rows).select(*columns)
         held = loads.where(F.col("quarantine_reason").isNotNull())
         held = held.select(*[c for c in columns if c in held.columns], "quarantine_reason")
         both = results.withColumn("state", F.lit("current")).unionByName(

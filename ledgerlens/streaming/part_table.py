@@ -37,7 +37,10 @@ def read_parts(spark: SparkSession, path: str, before: int | None = None) -> Dat
 
 
 def latest_rows(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
-    """Of each key the row that comes last by ``order``; rows that are equal in it are copies."""
+    """Of each key the row that comes last by ``order``; rows that are equal in it are copies.
+
+    Rows are dealt out by key first, so that they are sorted for this once.
+    """
     rest = [c for c in rows.columns if c not in key and c not in order]
-    last = rows.groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_last"))
+    last = rows.repartition(*key).groupBy(*key).agg(F.max(F.struct(*order, *rest)).alias("_last"))
     return last.select(*key, "_last.*").select(*rows.columns)
