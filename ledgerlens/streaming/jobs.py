@@ -133,8 +133,9 @@ def analysis_stream(spark: SparkSession, data_dir: str, out_dir: str, max_files:
         write_part(both, paths["results"], part, by="state")
         if not counts:
             return
-        arrived = read_parts(spark, f"{paths['results']}/part_no={part}")
-        earlier = read_parts(spark, paths["results"], before=part)
+        counted = [*LINE_KEY, *LOAD_ORDER, "state", "entity_id", "posted_on", "match_type", "potential_concern"]
+        arrived = read_parts(spark, f"{paths['results']}/part_no={part}").select(*counted)
+        earlier = read_parts(spark, paths["results"], before=part).select(*counted)
         before = earlier.join(arrived.select(*LINE_KEY), LINE_KEY, "left_semi")
         less = [(-F.col(c)).alias(c) for c in COUNTS]
         change = concern_counts_of(_standing(before.unionByName(arrived.select(*before.columns)))).unionByName(
