@@ -68,7 +68,9 @@ def test_the_latest_load_takes_one_sort(spark, tiny_dir):
 
 @pytest.mark.parametrize("query", [
     audit.review_sample,
+    batches.batch_analysis_full,
 ])
 def test_lines_are_not_sorted_to_get_their_results(spark, tiny_dir, query):
     """So a very common signature takes no more memory than a rare one."""
-    assert "ShuffledHashJoin [_sig_year" in _plan(query(spark, tiny_dir))
+    joins = [line for line in _plan(query(spark, tiny_dir)).splitlines() if "Join" in line and "sig_debits" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
