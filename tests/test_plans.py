@@ -69,6 +69,7 @@ def test_the_latest_load_takes_one_sort(spark, tiny_dir):
 @pytest.mark.parametrize("query", [
     audit.review_sample,
     batches.batch_analysis_full,
+    audit.unmatched_account_top,
 ])
 def test_lines_are_not_sorted_to_get_their_results(spark, tiny_dir, query):
     """So a very common signature takes no more memory than a rare one."""
