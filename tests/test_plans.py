@@ -70,6 +70,7 @@ def test_the_latest_load_takes_one_sort(spark, tiny_dir):
     audit.review_sample,
     batches.batch_analysis_full,
     audit.unmatched_account_top,
+    audit.ambiguous_entries,
 ])
 def test_lines_are_not_sorted_to_get_their_results(spark, tiny_dir, query):
     """So a very common signature takes no more memory than a rare one."""
