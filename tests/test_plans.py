@@ -71,6 +71,7 @@ def test_the_latest_load_takes_one_sort(spark, tiny_dir):
     batches.batch_analysis_full,
     audit.unmatched_account_top,
     audit.ambiguous_entries,
+    audit.concern_monthly_trend,
 ])
 def test_lines_are_not_sorted_to_get_their_results(spark, tiny_dir, query):
     """So a very common signature takes no more memory than a rare one."""
