@@ -1,5 +1,7 @@
 """Physical plan checks: no Python in the hot path, no cartesian products, catalog broadcast."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,9 @@ def test_lines_are_not_sorted_to_get_their_results(spark, tiny_dir, query):
     """So a very common signature takes no more memory than a rare one."""
     joins = [line for line in _plan(query(spark, tiny_dir)).splitlines() if "Join" in line and "sig_debits" in line]
     assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
+def test_requests_are_not_sorted_to_look_up_their_terms(spark, tiny_dir):
+    """So an account that very many requests name takes no more memory than a rare one."""
+    joins = [line for line in _plan(analysis.analyze_entries(spark, tiny_dir)).splitlines() if "Join" in line and re.search(r"\[fiscal_year#\d+, side#\d+, term#\d+\]", line)]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
