@@ -17,15 +17,15 @@ def _latest_edition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concern_by_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.concern_by_entity(batch_analysis_full(spark, data_dir), read_reporting_entities(spark, data_dir))
+    return ops.concern_by_entity(batch_analysis_full(spark, data_dir, columns=("entity_id",)), read_reporting_entities(spark, data_dir))
 
 
 def concern_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.concern_by_batch(batch_analysis_full(spark, data_dir), read_upload_batches(spark, data_dir))
+    return ops.concern_by_batch(batch_analysis_full(spark, data_dir, columns=()), read_upload_batches(spark, data_dir))
 
 
 def department_concern_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.department_concern_rollup(batch_analysis_full(spark, data_dir), read_reporting_entities(spark, data_dir))
+    return ops.department_concern_rollup(batch_analysis_full(spark, data_dir, columns=("entity_id",)), read_reporting_entities(spark, data_dir))
 
 
 def concern_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,23 +33,23 @@ def concern_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tc_usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.tc_usage_counts(batch_analysis_full(spark, data_dir), _latest_edition(spark, data_dir))
+    return ops.tc_usage_counts(batch_analysis_full(spark, data_dir, columns=("entity_id",)), _latest_edition(spark, data_dir))
 
 
 def unused_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.unused_codes(batch_analysis_full(spark, data_dir), _latest_edition(spark, data_dir))
+    return ops.unused_codes(batch_analysis_full(spark, data_dir, columns=()), _latest_edition(spark, data_dir))
 
 
 def unmatched_account_top(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
-    return ops.unmatched_account_top(batch_analysis_full(spark, data_dir), k)
+    return ops.unmatched_account_top(batch_analysis_full(spark, data_dir, columns=()), k)
 
 
 def ambiguous_entries(spark: SparkSession, data_dir: str, min_codes: int = 3) -> DataFrame:
-    return ops.ambiguous_entries(batch_analysis_full(spark, data_dir), min_codes)
+    return ops.ambiguous_entries(batch_analysis_full(spark, data_dir, columns=()), min_codes)
 
 
 def matched_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.matched_category_summary(batch_analysis_full(spark, data_dir))
+    return ops.matched_category_summary(batch_analysis_full(spark, data_dir, columns=()))
 
 
 def entity_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:

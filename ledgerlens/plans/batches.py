@@ -59,11 +59,16 @@ def analyze_batches(
     return out.withColumn("edition_year", edition_year.cast("int"))
 
 
-def batch_analysis_full(spark: SparkSession, data_dir: str, netting: bool = False) -> DataFrame:
-    """Batch analysis with all analysis columns, from the stored tables."""
+def batch_analysis_full(spark: SparkSession, data_dir: str, netting: bool = False, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Batch analysis with all analysis columns, from the stored tables.
+
+    Reports that need few columns of the lines name them in ``columns``. Keys, load times and slots are always there; other
+    columns stay in storage, since all columns of a line are sorted and shuffled with it to find its latest load.
+    """
     catalog = read_catalog(spark, data_dir)
     batches = read_upload_batches(spark, data_dir)
-    lines = read_entry_lines(spark, data_dir).select(*LINE_COLUMNS)
+    needed = LINE_COLUMNS if columns is None else ["batch_id", "line_no", *columns, *SLOTS, "loaded_at"]
+    lines = read_entry_lines(spark, data_dir).select(*needed)
     accepted, _ = entries_ingest_split(lines, batches)
     return analyze_batches(accepted, batches, catalog, F.lit(newest_year(catalog)), netting=netting, loads=lines)
 

@@ -85,3 +85,9 @@ def test_requests_are_not_sorted_to_look_up_their_terms(spark, tiny_dir):
     """So an account that very many requests name takes no more memory than a rare one."""
     joins = [line for line in _plan(analysis.analyze_entries(spark, tiny_dir)).splitlines() if "Join" in line and re.search(r"\[fiscal_year#\d+, side#\d+, term#\d+\]", line)]
     assert joins and all("ShuffledHashJoin" in line for line in joins)
+
+
+@pytest.mark.parametrize("query", [audit.ambiguous_entries, audit.unmatched_account_top])
+def test_reports_leave_line_columns_they_dont_use_in_storage(spark, tiny_dir, query):
+    schemas = [s for s in _read_schemas(query(spark, tiny_dir)) if "debit1" in s]
+    assert schemas and all("entry_ref" not in s and "posted_on" not in s for s in schemas)
