@@ -29,7 +29,7 @@ def department_concern_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concern_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.concern_monthly_trend(batch_analysis_full(spark, data_dir))
+    return ops.concern_monthly_trend(batch_analysis_full(spark, data_dir, columns=("entity_id", "posted_on")))
 
 
 def tc_usage_counts(spark: SparkSession, data_dir: str) -> DataFrame:

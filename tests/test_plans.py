@@ -91,3 +91,8 @@ def test_requests_are_not_sorted_to_look_up_their_terms(spark, tiny_dir):
 def test_reports_leave_line_columns_they_dont_use_in_storage(spark, tiny_dir, query):
     schemas = [s for s in _read_schemas(query(spark, tiny_dir)) if "debit1" in s]
     assert schemas and all("entry_ref" not in s and "posted_on" not in s for s in schemas)
+
+
+def test_the_monthly_trend_leaves_entry_references_in_storage(spark, tiny_dir):
+    schemas = [s for s in _read_schemas(audit.concern_monthly_trend(spark, tiny_dir)) if "debit1" in s]
+    assert schemas and all("entry_ref" not in s for s in schemas)
