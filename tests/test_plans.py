@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.analysis import literal_categories, prepare_lines, signature_results
 from ledgerlens.operators.entries import current_lines
-from ledgerlens.plans import analysis, audit, batches, lookups
+from ledgerlens.plans import analysis, audit, batches, causes, lookups
 from ledgerlens.plans.joint import joined_entries
 from ledgerlens.sources.tables import read_catalog
 
@@ -96,3 +96,9 @@ def test_reports_leave_line_columns_they_dont_use_in_storage(spark, tiny_dir, qu
 def test_the_monthly_trend_leaves_entry_references_in_storage(spark, tiny_dir):
     schemas = [s for s in _read_schemas(audit.concern_monthly_trend(spark, tiny_dir)) if "debit1" in s]
     assert schemas and all("entry_ref" not in s for s in schemas)
+
+
+def test_causes_dont_need_a_row_for_each_code_of_a_signature(spark, tiny_dir):
+    """Codes are bits, so what a signature brings doesn't grow with the codes that its terms match."""
+    grouped = [line for line in _plan(causes.unmatched_causes(spark, tiny_dir)).splitlines() if "Aggregate(keys=[_sig_categories" in line]
+    assert grouped and not any(re.search(r"\btc#", line.split("functions=")[0]) for line in grouped)
